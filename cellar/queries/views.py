@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellar.operators import views as V
 from cellar.plans.catalog import create_family_table, register_view, table_families, use_database
+from cellar.plans.reports_job import grouped_long_form, run_reports
 from cellar.queries.common import (
     ACTIVITY_DB, ACTIVITY_TABLE, ACTIVITY_VIEW, ACTIVITY_VIEW_SQL, activity_view, current_rows,
     families, mapping,
@@ -132,3 +133,18 @@ ORDER BY purchasers DESC, product LIMIT 10
 def activity_view_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of the view rows."""
     return V.seeded_sample(activity_view(spark, folder), "customer_id", SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def activity_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the view, run the analytics script in one job and return its grouped reports."""
+    mapped_view(spark, folder)
+    out = new_run_dir(spark, "activity_reports_job")
+    return grouped_long_form(run_reports(spark, ACTIVITY_DB, ACTIVITY_VIEW, out))
+
+
+ACTIVITY_REPORTS_JOB_SQL = f"""
+SELECT 'by_type' AS report, activity_type AS group_value, count(*)::BIGINT AS activity_count
+FROM ({ACTIVITY_VIEW_SQL}) GROUP BY activity_type
+UNION ALL
+SELECT 'by_city', city, count(*)::BIGINT FROM ({ACTIVITY_VIEW_SQL}) GROUP BY city
+"""
