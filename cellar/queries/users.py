@@ -263,6 +263,9 @@ SELECT o.seq, k.method, o.id AS user_id, o.outcome FROM outcomes o JOIN k ON k.s
 """
 
 
+USERS_APPLY_REQUESTS_SQL = ordered_changes_sql(REQUEST_KINDS_SQL) + "SELECT * FROM final"
+
+
 def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Replayed requests per method and outcome."""
     kinds = U.request_kinds(read_table(spark, folder, "user_requests"))
