@@ -1,25 +1,35 @@
 """Apply cell puts and deletes to ``customer_activity`` one arrival batch at a time.
 
-Each batch's valid puts and all its deletes are merged into the stored state
-(one row per cell, last event by seq, tombstones kept), the new state is
-written to a new folder, and the batch id is recorded as the version.  A
-restart reads the last recorded batch and continues after it.  Invalid puts
-are written to a quarantine folder per batch, with their reason.
+A run first stages the batches it still has to apply: one scan of each log
+writes the events (valid puts and all deletes) partitioned by ``batch_id``,
+and the invalid puts with their reason go to this run's quarantine folder.
+Each batch then reads only its own partition, merges it into the stored
+state (one row per cell, last event by seq, tombstones kept), writes the new
+state to a new folder and records the batch id as the version.
 
+A restart reads the last recorded batch and stages only the later ones.
 Because a state merge is idempotent, re-applying a batch that was written but
-not recorded gives the same state again.
+not recorded gives the same state again.  Quarantine folders of several runs
+may repeat a reject; :func:`quarantined_puts` reads them with each seq once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.cells import CELL_KEY
-from cellar.operators.cells import cell_events, cell_state, merge_state, present_cells, put_rejects
+from cellar.functions.cells import CELL_KEY, put_reject_reason
+from cellar.operators.cells import cell_state, merge_state, present_cells
 from cellar.plans.versioned import VersionedTable
 
 STATE_SCHEMA = "row_key STRING, family STRING, qualifier STRING, seq BIGINT, present BOOLEAN, value STRING"
+STAGED_SCHEMA = (
+    "row_key STRING, family STRING, qualifier STRING, seq BIGINT, present BOOLEAN, value STRING, "
+    "batch_id BIGINT"
+)
+REJECT_SCHEMA = "seq BIGINT, batch_id BIGINT, row_key STRING, family STRING, qualifier STRING, reason STRING"
 
 
 def batch_ids(puts: DataFrame, deletes: DataFrame) -> list[int]:
@@ -28,35 +38,69 @@ def batch_ids(puts: DataFrame, deletes: DataFrame) -> list[int]:
     return sorted(int(r["batch_id"]) for r in ids.collect() if r["batch_id"] is not None)
 
 
+def stage_batches(puts: DataFrame, deletes: DataFrame, families: list[str], after: int | None,
+                  staged_dir: str, rejects_dir: str) -> None:
+    """Write the events of batches after ``after`` by batch, and quarantine their invalid puts."""
+    if after is not None:
+        puts = puts.filter(F.col("batch_id") > after)
+        deletes = deletes.filter(F.col("batch_id") > after)
+    reason = put_reject_reason(families)
+    (
+        puts.filter(reason.isNotNull())
+        .select("seq", "batch_id", "row_key", "family", "qualifier", reason.alias("reason"))
+        .write.parquet(rejects_dir)
+    )
+    family_ok = F.col("family").isin(families) if families else F.lit(False)
+    events = puts.filter(reason.isNull()).select(
+        *CELL_KEY, "seq", F.lit(True).alias("present"), "value", "batch_id"
+    ).unionByName(
+        deletes.filter(family_ok & F.col("row_key").isNotNull()).select(
+            *CELL_KEY, "seq", F.lit(False).alias("present"),
+            F.lit(None).cast("string").alias("value"), "batch_id",
+        )
+    )
+    # No shuffle by batch: each task writes its rows into the batch folders it
+    # touches, so a batch is never gathered into one task.
+    events.write.partitionBy("batch_id").parquet(staged_dir)
+
+
 def run_cell_batches(spark: SparkSession, puts: DataFrame, deletes: DataFrame,
                      families: list[str], out_dir: str,
                      up_to: int | None = None) -> DataFrame:
     """Apply every batch not yet recorded under ``out_dir``; return the present cells.
 
-    ``out_dir`` holds the versioned state (``state/``) and the rejected puts
-    (``rejects/batch_id=<b>``).  ``up_to`` stops after that batch.
+    ``out_dir`` holds the versioned state (``state/``), this run's staged
+    events (``staged/<run>``) and quarantined puts (``rejects/<run>``).
+    ``up_to`` stops after that batch.
     """
     table = VersionedTable(spark, f"{out_dir}/state")
     head = table.latest()
     done = head[0] if head else None
-    for b in batch_ids(puts, deletes):
-        if up_to is not None and b > up_to:
-            break
-        if done is not None and b <= done:
-            continue
-        batch_puts = puts.filter(F.col("batch_id") == b)
-        batch_deletes = deletes.filter(F.col("batch_id") == b)
-        put_rejects(batch_puts, families).write.mode("overwrite").parquet(
-            f"{out_dir}/rejects/batch_id={b}"
-        )
-        events = cell_events(batch_puts, batch_deletes, families)
-        previous = table.read(STATE_SCHEMA)
-        state = cell_state(events) if previous is None else merge_state(previous, events)
-        table.commit(b, state.repartition(*CELL_KEY[:1]), meta={"batch_id": b})
-    final = table.read(STATE_SCHEMA)
-    if final is None:
+    pending = [b for b in batch_ids(puts, deletes)
+               if (done is None or b > done) and (up_to is None or b <= up_to)]
+    state_path = head[1] if head else None
+    if pending:
+        run = uuid.uuid4().hex[:12]
+        staged_dir = f"{out_dir}/staged/run={run}"
+        stage_batches(puts.filter(F.col("batch_id") <= pending[-1]),
+                      deletes.filter(F.col("batch_id") <= pending[-1]),
+                      families, done, staged_dir, f"{out_dir}/rejects/run={run}")
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_dir)
+        for b in pending:
+            events = staged.filter(F.col("batch_id") == b).drop("batch_id")
+            if state_path is None:
+                state = cell_state(events)
+            else:
+                state = merge_state(spark.read.schema(STATE_SCHEMA).parquet(state_path), events)
+            state_path = table.commit(b, state, meta={"batch_id": b})
+    if state_path is None:
         return spark.createDataFrame([], "row_key STRING, family STRING, qualifier STRING, value STRING")
-    return present_cells(final)
+    return present_cells(spark.read.schema(STATE_SCHEMA).parquet(state_path))
+
+
+def quarantined_puts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every quarantined put of every run under ``out_dir``, each seq once."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out_dir}/rejects/*").dropDuplicates(["seq"])
 
 
 def last_applied_batch(spark: SparkSession, out_dir: str) -> int | None:

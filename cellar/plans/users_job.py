@@ -30,8 +30,8 @@ def stored_high_water(spark: SparkSession, users_dir: str) -> int | None:
 
 def _write_run(spark: SparkSession, out_dir: str, table: DataFrame, outcomes: DataFrame,
                rejects: DataFrame, high_water: int) -> None:
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    outcomes.write.parquet(f"{out_dir}/outcomes")
+    rejects.write.parquet(f"{out_dir}/rejects")
     users = VersionedTable(spark, f"{out_dir}/users")
     head = users.latest()
     version = 0 if head is None else head[0] + 1

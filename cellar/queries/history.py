@@ -154,3 +154,9 @@ SELECT d.seq, d.batch_id, d.row_key, d.family, d.qualifier, coalesce(p.prev_put,
        CASE WHEN p.prev_put THEN p.prev_value END AS removed_value
 FROM d JOIN p ON p.seq = d.seq AND NOT p.is_put
 """
+
+
+HOURLY_ACTIVITY_EVENTS_SQL = f"""
+SELECT date_trunc('hour', client_ts) AS window_start, value AS activity_type, count(*)::BIGINT AS events
+FROM ({ACTIVITY_EVENTS_SQL}) WHERE client_ts IS NOT NULL GROUP BY 1, 2
+"""

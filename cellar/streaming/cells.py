@@ -7,7 +7,7 @@ micro-batch id:
   after a failure or restart changes nothing;
 * the state keeps the winning seq of every cell (and delete tombstones), so
   arrival order never overrides seq and nothing is dropped as late;
-* invalid puts go to ``rejects/epoch=<id>``.
+* invalid puts go to ``rejects/epoch=<id>/attempt=<token>``.
 
 The streaming query's own checkpoint records which input files were read.
 """
@@ -25,7 +25,7 @@ from cellar.operators.cells import (
 )
 from cellar.operators.views import map_columns
 from cellar.plans.cell_batches import STATE_SCHEMA
-from cellar.plans.versioned import VersionedTable
+from cellar.plans.versioned import VersionedTable, attempt_path
 
 PUT_COLUMNS = ["seq", "batch_id", "row_key", "family", "qualifier", "value", "client_ts"]
 COUNTS_SCHEMA = "activity_type STRING, activity_count BIGINT"
@@ -73,7 +73,7 @@ def cell_change_handler(spark: SparkSession, families: list[str], out_dir: str,
         if state_table.committed(epoch):
             return
         puts, deletes = _split(batch)
-        put_rejects(puts, families).write.mode("overwrite").parquet(f"{out_dir}/rejects/epoch={epoch}")
+        put_rejects(puts, families).write.parquet(attempt_path(f"{out_dir}/rejects", epoch))
         events = cell_events(puts, deletes, families).checkpoint()
         previous = state_table.read(STATE_SCHEMA)
         state = cell_state(events) if previous is None else merge_state(previous, events)
@@ -172,8 +172,8 @@ def hourly_event_handler(spark: SparkSession, families: list[str], out_dir: str
             except Exception:  # nothing seen yet
                 fresh = events
         fresh = fresh.checkpoint()
-        fresh.select("seq", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
-            f"{seen_root}/epoch={epoch}"
+        fresh.select("seq", "batch_id").write.partitionBy("batch_id").parquet(
+            attempt_path(seen_root, epoch)
         )
         add = (
             fresh.filter(F.col("client_ts").isNotNull())

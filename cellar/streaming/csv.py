@@ -18,7 +18,7 @@ from cellar.functions.cells import CELL_KEY
 from cellar.operators.cells import family_rows
 from cellar.operators.views import map_columns
 from cellar.plans.csv_ingest import latest_cells_by_line
-from cellar.plans.versioned import VersionedTable
+from cellar.plans.versioned import VersionedTable, attempt_path
 from cellar.sources.csv_lines import parse_lines, records_to_cells
 
 CSV_STATE_SCHEMA = (
@@ -35,7 +35,7 @@ def csv_handler(spark: SparkSession, families: list[str], out_dir: str):
         parsed = parse_lines(batch).checkpoint()
         parsed.filter(F.col("status") == "rejected").select(
             "file_name", "line_no", "line", "reason"
-        ).write.mode("overwrite").parquet(f"{out_dir}/rejects/epoch={epoch}")
+        ).write.parquet(attempt_path(f"{out_dir}/rejects", epoch))
         records = parsed.filter(F.col("status") == "record")
         cells = records_to_cells(records).filter(F.col("family").isin(families))
         previous = table.read(CSV_STATE_SCHEMA)

@@ -1,7 +1,7 @@
 """Keep the users table current while service requests arrive as a stream.
 
 Requests take effect in seq order whatever order they arrive in.  Each
-micro-batch keeps its new distinct requests in a log (``log/epoch=<e>``):
+micro-batch keeps its new distinct requests in a log (``log/epoch=<e>/attempt=<token>``):
 
 * when every new request is later than all applied ones, the micro-batch is
   applied to the current table, continuing from the stored id high-water mark;
@@ -9,7 +9,7 @@ micro-batch keeps its new distinct requests in a log (``log/epoch=<e>``):
   table and the whole log, since a late insert shifts the ids of later ones.
 
 Every version of the table records the high-water mark and the highest seq
-applied.  Outcomes of each micro-batch go to ``outcomes/epoch=<e>``; a
+applied.  Outcomes of each micro-batch go to ``outcomes/epoch=<e>/attempt=<token>``; a
 rebuild rewrites all outcomes and the log entry notes from which micro-batch
 the outcomes are current.  A replayed micro-batch finds its version committed
 and is skipped.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cellar.operators.users import evaluate_changes, last_id, request_kinds
 from cellar.plans.users_job import USERS_SCHEMA, request_outcomes
-from cellar.plans.versioned import VersionedTable
+from cellar.plans.versioned import VersionedTable, attempt_path
 
 REQUEST_COLUMNS = ["seq", "received_at", "method", "path", "body"]
 
@@ -43,7 +43,7 @@ def request_handler(spark: SparkSession, base: DataFrame, out_dir: str):
             except Exception:  # empty log
                 pass
         incoming = incoming.checkpoint()
-        incoming.write.mode("overwrite").parquet(f"{log_root}/epoch={epoch}")
+        incoming.write.parquet(attempt_path(log_root, epoch))
         stats = incoming.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         meta = dict(head[2]) if head else {"last_id": last_id(base), "max_seq": None, "outcomes_from": 0}
         if stats["lo"] is None:
@@ -57,14 +57,14 @@ def request_handler(spark: SparkSession, base: DataFrame, out_dir: str):
             result = evaluate_changes(current, kinds, int(meta["last_id"]))
             outcomes_from = meta.get("outcomes_from", 0)
         else:
-            log = spark.read.parquet(log_root).filter(F.col("epoch") <= epoch).drop("epoch")
+            log = spark.read.parquet(log_root).filter(F.col("epoch") <= epoch).drop("epoch", "attempt")
             kinds = request_kinds(log)
             meta["last_id"] = last_id(base)
             result = evaluate_changes(base.select("id", "name", "age"), kinds, int(meta["last_id"]))
             outcomes_from = epoch
         kinds = kinds.checkpoint()
-        request_outcomes(kinds, result["outcomes"]).write.mode("overwrite").parquet(
-            f"{out_dir}/outcomes/epoch={epoch}"
+        request_outcomes(kinds, result["outcomes"]).write.parquet(
+            attempt_path(f"{out_dir}/outcomes", epoch)
         )
         inserts = kinds.filter(F.col("kind") == "insert").count()
         max_seq = stats["hi"] if meta["max_seq"] is None else max(meta["max_seq"], stats["hi"])
@@ -94,4 +94,5 @@ def stream_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Outcome of every request applied so far."""
     head = VersionedTable(spark, f"{out_dir}/users").latest()
     start = head[2].get("outcomes_from", 0) if head else 0
-    return spark.read.parquet(f"{out_dir}/outcomes").filter(F.col("epoch") >= start).drop("epoch")
+    outcomes = spark.read.parquet(f"{out_dir}/outcomes").filter(F.col("epoch") >= start)
+    return outcomes.drop("epoch", "attempt").dropDuplicates(["seq"])

@@ -246,3 +246,22 @@ def test_batches_in_any_split_match_the_model(spark, events, n_batches, seed):
         state = C.cell_state(ev) if state is None else C.merge_state(state, ev)
     if state is not None:
         assert rows(C.present_cells(state)) == expected
+
+
+def test_batch_job_restarts_where_it_stopped(spark, scratch):
+    from cellar.plans.cell_batches import last_applied_batch, quarantined_puts, run_cell_batches
+
+    puts = spark.createDataFrame(
+        [(1, 0, "K", "profile", "name", "A", None), (2, 0, None, "profile", "name", "x", None),
+         (3, 1, "K", "profile", "name", "B", None), (5, 2, "K", "activity", "type", "VIEW", None),
+         (6, 2, "K", "Profile", "name", "x", None)], PUT_SCHEMA)
+    deletes = spark.createDataFrame([(4, 1, "K", "profile", "name")], DELETE_SCHEMA)
+    first = run_cell_batches(spark, puts, deletes, FAMILIES, scratch, up_to=1)
+    assert first.count() == 0 and last_applied_batch(spark, scratch) == 1
+    final = run_cell_batches(spark, puts, deletes, FAMILIES, scratch)
+    assert rows(final) == [("K", "activity", "type", "VIEW")]
+    assert last_applied_batch(spark, scratch) == 2
+    again = run_cell_batches(spark, puts, deletes, FAMILIES, scratch)
+    assert rows(again) == rows(final)
+    assert rows(quarantined_puts(spark, scratch).select("seq", "reason")) == [
+        (2, "null_key"), (6, "unknown_family")]

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from cellar.queries import cells, history, jdbc, users, views
+from cellar.queries import cells, csv, history, jdbc, users, views
 
 CASES = {
     "cell_put": (cells.cell_put, cells.CELL_PUT_SQL),
@@ -64,6 +64,10 @@ CASES = {
     "repeated_delivery_counts": (history.repeated_delivery_counts, history.REPEATED_DELIVERY_COUNTS_SQL),
     "batch_state_summary": (history.batch_state_summary, history.BATCH_STATE_SUMMARY_SQL),
     "delete_effects": (history.delete_effects, history.DELETE_EFFECTS_SQL),
+    "activity_csv_load": (csv.activity_csv_load, csv.ACTIVITY_CSV_LOAD_SQL),
+    "activity_csv_rejects": (csv.activity_csv_rejects, csv.ACTIVITY_CSV_REJECTS_SQL),
+    "records_to_cells": (csv.records_to_cells, csv.RECORDS_TO_CELLS_SQL),
+    "activity_csv_ingest": (csv.activity_csv_ingest, csv.ACTIVITY_CSV_INGEST_SQL),
     "jdbc_read": (jdbc.jdbc_read, jdbc.JDBC_READ_SQL),
     "jdbc_append": (jdbc.jdbc_append, users.USERS_INSERT_SQL),
 }
