@@ -96,25 +96,40 @@ FAMILY_SCAN_ORDERED_SQL = PRESENT_CELLS_SQL + " ORDER BY row_key, family, qualif
 
 
 def _delete_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "cell_deletes").select("row_key")
+    return read_table(spark, folder, "cell_deletes").select("row_key").dropDuplicates()
+
+
+def _rows_for_keys(spark: SparkSession, folder: str, keys: DataFrame, fams: list[str]) -> DataFrame:
+    """Family rows of just the requested keys.
+
+    Both logs are semi-joined with the keys before the state is built, so
+    the work grows with the rows asked for, not with the whole table; Spark
+    broadcasts the key set or shuffles it according to its measured size.
+    """
+    puts = read_table(spark, folder, "cell_puts").join(keys, "row_key", "left_semi")
+    deletes = read_table(spark, folder, "cell_deletes").join(keys, "row_key", "left_semi")
+    return C.family_rows(C.apply_events(puts, deletes, fams), fams)
+
+
+def _get(spark: SparkSession, folder: str, only: list[str] | None = None) -> DataFrame:
+    fams = families(spark, folder)
+    keys = _delete_keys(spark, folder)
+    return C.get_rows(_rows_for_keys(spark, folder, keys, fams), keys, fams, only)
 
 
 def row_get(spark: SparkSession, folder: str) -> DataFrame:
     """Whole rows for the batch of keys named by the deletes."""
-    fams = families(spark, folder)
-    return C.get_rows(current_rows(spark, folder), _delete_keys(spark, folder), fams)
+    return _get(spark, folder)
 
 
 def row_get_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Only the profile family of the requested rows."""
-    fams = families(spark, folder)
-    return C.get_rows(current_rows(spark, folder), _delete_keys(spark, folder), fams, ["profile"])
+    return _get(spark, folder, ["profile"])
 
 
 def row_get_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Only the activity family of the requested rows."""
-    fams = families(spark, folder)
-    return C.get_rows(current_rows(spark, folder), _delete_keys(spark, folder), fams, ["activity"])
+    return _get(spark, folder, ["activity"])
 
 
 ROW_GET_SQL = f"""
