@@ -213,6 +213,11 @@ def users_json_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+USERS_JSON_EXPORT_SQL = """
+SELECT id, to_json({'id': id, 'name': name, 'age': age}) AS json FROM user_base
+"""
+
+
 def users_duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of users stored more than once with the same name and age."""
     return U.duplicate_payloads(_base(spark, folder))

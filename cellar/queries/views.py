@@ -9,8 +9,8 @@ from cellar.operators import views as V
 from cellar.plans.catalog import create_family_table, register_view, table_families, use_database
 from cellar.plans.reports_job import grouped_long_form, run_reports
 from cellar.queries.common import (
-    ACTIVITY_DB, ACTIVITY_TABLE, ACTIVITY_VIEW, ACTIVITY_VIEW_SQL, activity_view, current_rows,
-    families, mapping,
+    ACTIVITY_DB, ACTIVITY_TABLE, ACTIVITY_VIEW, ACTIVITY_VIEW_SQL, PRESENT_CELLS_SQL, activity_view,
+    current_rows, families, mapping,
 )
 from cellar.session import checkpoint_root, new_run_dir
 from cellar.sources.tables import read_table
@@ -22,7 +22,26 @@ SAMPLE_SEED = 20260301
 def family_table_create(spark: SparkSession, folder: str) -> DataFrame:
     """Create ``customer_db.customer_activity`` with its families and store its rows."""
     root = new_run_dir(spark, "family_table_create")
-    return create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, current_rows(spark, folder), root)
+    table = create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, current_rows(spark, folder), root)
+    return table.select("row_key", *_declared_order(families(spark, folder)))
+
+
+# The families of customer_activity in the order the table declares them.
+FAMILY_ORDER = ["profile", "activity"]
+
+
+def _declared_order(fams: list[str]) -> list[str]:
+    return [f for f in FAMILY_ORDER if f in fams] + [f for f in fams if f not in FAMILY_ORDER]
+
+
+FAMILY_TABLE_CREATE_SQL = f"""
+SELECT row_key,
+       coalesce(map_from_entries(list({{'key': qualifier, 'value': value}}) FILTER (WHERE family = 'profile')),
+                MAP {{}}::MAP(VARCHAR, VARCHAR)) AS profile,
+       coalesce(map_from_entries(list({{'key': qualifier, 'value': value}}) FILTER (WHERE family = 'activity')),
+                MAP {{}}::MAP(VARCHAR, VARCHAR)) AS activity
+FROM ({PRESENT_CELLS_SQL}) GROUP BY row_key
+"""
 
 
 def family_table_describe(spark: SparkSession, folder: str) -> DataFrame:
