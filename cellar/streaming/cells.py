@@ -109,7 +109,7 @@ def _commit_counts(spark: SparkSession, table: VersionedTable, epoch: int, previ
     for p in parts[1:]:
         merged = merged.unionByName(p)
     counts = merged.groupBy("activity_type").agg(F.sum("activity_count").cast("long").alias("activity_count"))
-    table.commit(epoch, counts.filter(F.col("activity_count") != 0).coalesce(1))
+    table.commit(epoch, counts.filter(F.col("activity_count") != 0))
 
 
 def run_cell_stream(spark: SparkSession, puts: DataFrame, deletes: DataFrame | None,

@@ -35,17 +35,24 @@ def request_handler(spark: SparkSession, base: DataFrame, out_dir: str):
         if table.committed(epoch):
             return
         head = table.latest()
-        incoming = batch.select(*REQUEST_COLUMNS).dropDuplicates(["seq"])
-        if head is not None:
-            try:
-                seen = spark.read.parquet(log_root).filter(F.col("epoch") < epoch).select("seq")
-                incoming = incoming.join(seen, "seq", "left_anti")
-            except Exception:  # empty log
-                pass
-        incoming = incoming.checkpoint()
+        meta = dict(head[2]) if head else {"last_id": last_id(base), "max_seq": None, "outcomes_from": 0}
+        incoming = batch.select(*REQUEST_COLUMNS).dropDuplicates(["seq"]).checkpoint()
+        applied_to = meta.get("max_seq")
+        if applied_to is not None:
+            # Only a request at or below the highest applied seq can be a repeat,
+            # so the log is read only when such requests arrive.
+            older = incoming.filter(F.col("seq") <= applied_to)
+            if older.limit(1).count() > 0:
+                seen = (
+                    spark.read.parquet(log_root)
+                    .filter((F.col("epoch") < epoch) & (F.col("seq") <= applied_to))
+                    .select("seq")
+                )
+                incoming = incoming.filter(F.col("seq") > applied_to).unionByName(
+                    older.join(seen, "seq", "left_anti")
+                ).checkpoint()
         incoming.write.parquet(attempt_path(log_root, epoch))
         stats = incoming.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        meta = dict(head[2]) if head else {"last_id": last_id(base), "max_seq": None, "outcomes_from": 0}
         if stats["lo"] is None:
             table.commit(epoch, table.read(USERS_SCHEMA) if head else base.select("id", "name", "age"),
                          meta=meta)
