@@ -51,3 +51,18 @@ def test_time_quantiles(spark, case):
         assert ts in values
         rank = (times <= ts).sum() / len(times)
         assert abs(rank - r["q"]) <= 0.01, r
+
+
+def test_view_sample_is_reproducible_and_sized(spark, data_root):
+    import math
+
+    from cellar.queries import views
+
+    folder = f"{data_root}/sf0.1"
+    view = {tuple(r) for r in views.activity_all(spark, folder).collect()}
+    first = [tuple(r) for r in views.activity_view_sample(spark, folder).collect()]
+    second = [tuple(r) for r in views.activity_view_sample(spark, folder).collect()]
+    assert sorted(first, key=str) == sorted(second, key=str)
+    assert set(first) <= view and len(set(first)) == len(first)
+    n, p = len(view), views.SAMPLE_FRACTION
+    assert abs(len(first) - n * p) <= 4 * math.sqrt(n * p * (1 - p))
