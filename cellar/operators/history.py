@@ -180,14 +180,19 @@ def batch_state_summary(puts: DataFrame, deletes: DataFrame, families: list[str]
 
 
 def delete_effects(puts: DataFrame, deletes: DataFrame, families: list[str]) -> DataFrame:
-    """For each distinct delete: did the cell hold a value just before it, and which."""
-    valid = unique_valid_puts(puts, families).select(
-        *CELL_KEY, "seq", F.lit(None).cast("long").alias("batch_id"),
-        F.lit(True).alias("is_put"), "value",
-    )
+    """For each distinct delete: did the cell hold a value just before it, and which.
+
+    Only cells that some delete names can answer, so the puts are first
+    semi-joined with those cells; the ordered step then sees only their history.
+    """
     dels = deletes.dropDuplicates(["seq"]).select(
         *CELL_KEY, "seq", "batch_id", F.lit(False).alias("is_put"), F.lit(None).cast("string").alias("value")
     )
+    deleted_cells = deletes.select(*CELL_KEY).dropDuplicates()
+    valid = unique_valid_puts(puts, families).join(deleted_cells, CELL_KEY, "left_semi").select(
+        *CELL_KEY, "seq", F.lit(None).cast("long").alias("batch_id"),
+        F.lit(True).alias("is_put"), "value",
+    )
     events = valid.unionByName(dels)
     with_prev = previous_in_order(events, CELL_KEY, "seq", ["is_put", "value"])
     removed = F.coalesce(F.col("prev_is_put"), F.lit(False))

@@ -139,3 +139,21 @@ def test_records_to_cells_and_ingest(spark, scratch):
     # A record with only its key gives no cell, so no view row.
     assert "C2" not in got
     assert spark.read.parquet(f"{scratch}/rejects").count() == 6
+
+
+def test_csv_files_read_with_the_fixed_schema(spark, scratch):
+    good = f"{scratch}/good"
+    import os
+
+    os.makedirs(good)
+    with open(f"{good}/a.csv", "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + 'C1,"Smith, Jo",Oslo,Lamp,VIEW,2026-03-01 10:00:00\n' + "C2,,Lima,,CLICK,\n")
+    got = rows(L.read_activity_csv(spark, good))
+    assert got == [("C1", "Smith, Jo", "Oslo", "Lamp", "VIEW", "2026-03-01 10:00:00"),
+                   ("C2", None, "Lima", None, "CLICK", None)]
+    bad = f"{scratch}/bad"
+    os.makedirs(bad)
+    with open(f"{bad}/b.csv", "w", encoding="utf-8") as f:
+        f.write("id,name,city,product,type,ts\nC3,a,b,c,d,e\n")
+    with pytest.raises(Exception):
+        L.read_activity_csv(spark, bad).collect()
