@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellar.operators import users as U
 from cellar.plans.users_job import apply_change_log, apply_request_log, request_outcomes
 from cellar.plans.versioned import VersionedTable
-from cellar.session import new_run_dir
+from cellar.session import checkpoint_root, new_run_dir
 from cellar.sources.tables import read_table
 
 
@@ -143,8 +143,16 @@ WHERE id NOT IN (SELECT id FROM ({CHANGE_KINDS_SQL}) WHERE kind = 'delete')
 
 
 def users_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct change labelled by what it did when applied in seq order."""
-    return U.change_outcomes(_base(spark, folder), read_table(spark, folder, "user_changes"))
+    """Each distinct change labelled by what it did when applied in seq order.
+
+    The classified changes feed several steps of the ordered evaluation, so
+    they are checkpointed once rather than re-read and re-deduplicated.
+    """
+    checkpoint_root(spark)
+    base = _base(spark, folder)
+    kinds = U.change_kinds(read_table(spark, folder, "user_changes")).checkpoint()
+    result = U.evaluate_changes(base, kinds, U.last_id(base))["outcomes"]
+    return result.join(kinds.select("seq", "op"), "seq").select("seq", "op", "id", "outcome")
 
 
 def ordered_changes_sql(kinds_sql: str) -> str:
@@ -272,8 +280,9 @@ USERS_APPLY_REQUESTS_SQL = ordered_changes_sql(REQUEST_KINDS_SQL) + "SELECT * FR
 
 
 def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Replayed requests per method and outcome."""
-    kinds = U.request_kinds(read_table(spark, folder, "user_requests"))
+    """Replayed requests per method and outcome (bodies parsed once, then checkpointed)."""
+    checkpoint_root(spark)
+    kinds = U.request_kinds(read_table(spark, folder, "user_requests")).checkpoint()
     base = _base(spark, folder)
     result = U.evaluate_changes(base, kinds, U.last_id(base))
     outcomes = request_outcomes(kinds, result["outcomes"])
