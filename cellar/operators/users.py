@@ -18,6 +18,8 @@ over a whole id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,9 +131,14 @@ def _number_inserts(kinds: DataFrame, start_id: int) -> DataFrame:
     return dense_positions(inserts, "seq", start_id + 1, out="new_id")
 
 
-def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int) -> dict[str, DataFrame]:
+def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
+                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Run the ordered changes over ``base``.
 
+    ``materialize`` (for example a function calling ``checkpoint()``) is applied to the
+    frames that several results share (numbered inserts, id lifetimes, value
+    events), so a job writing more than one result computes them once.
+
     ``kinds`` has ``seq, kind, id, name, age`` with kind in insert, update,
     delete, get, list or rejected.  Returns frames:
 
@@ -140,7 +147,8 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int) -> dict[s
     * ``table``: the users live after the last change;
     * ``inserted``: ``id, name, age`` of every insert.
     """
-    inserts = _number_inserts(kinds, start_id)
+    keep = materialize or (lambda df: df)
+    inserts = keep(_number_inserts(kinds, start_id))
     seq_floor = kinds.agg(F.min("seq").alias("m")).first()["m"]
     base_seq = (int(seq_floor) - 1) if seq_floor is not None else 0
 
@@ -166,7 +174,7 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int) -> dict[s
         & (F.col("seq") > F.col("create_seq"))
         & (F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq")))
     )
-    life = life.withColumn("live", live)
+    life = keep(life.withColumn("live", live))
 
     live_updates = life.filter((F.col("kind") == "update") & F.col("live")).select(
         "id", "seq", "name", "age", F.lit(True).alias("is_update")
@@ -174,6 +182,7 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int) -> dict[s
     value_events = creations.select(
         "id", F.col("create_seq").alias("seq"), "name", "age", F.lit(False).alias("is_update")
     ).unionByName(live_updates)
+    value_events = keep(value_events)
     with_prev = previous_in_order(value_events, ["id"], "seq", ["name", "age"])
     update_outcomes = with_prev.filter(F.col("is_update")).select(
         "seq",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.users import evaluate_changes, last_id, request_kinds
-from cellar.plans.users_job import USERS_SCHEMA, request_outcomes
+from cellar.plans.users_job import USERS_SCHEMA, checkpointed, request_outcomes
 from cellar.plans.versioned import VersionedTable, attempt_path
 
 REQUEST_COLUMNS = ["seq", "received_at", "method", "path", "body"]
@@ -61,13 +61,14 @@ def request_handler(spark: SparkSession, base: DataFrame, out_dir: str):
         if in_order:
             current = table.read(USERS_SCHEMA) if head else base.select("id", "name", "age")
             kinds = request_kinds(incoming)
-            result = evaluate_changes(current, kinds, int(meta["last_id"]))
+            result = evaluate_changes(current, kinds, int(meta["last_id"]), materialize=checkpointed)
             outcomes_from = meta.get("outcomes_from", 0)
         else:
             log = spark.read.parquet(log_root).filter(F.col("epoch") <= epoch).drop("epoch", "attempt")
             kinds = request_kinds(log)
             meta["last_id"] = last_id(base)
-            result = evaluate_changes(base.select("id", "name", "age"), kinds, int(meta["last_id"]))
+            result = evaluate_changes(base.select("id", "name", "age"), kinds, int(meta["last_id"]),
+                                      materialize=checkpointed)
             outcomes_from = epoch
         kinds = kinds.checkpoint()
         request_outcomes(kinds, result["outcomes"]).write.parquet(
