@@ -201,3 +201,44 @@ def delete_effects(puts: DataFrame, deletes: DataFrame, families: list[str]) ->
         removed.alias("removed"),
         F.when(removed, F.col("prev_value")).alias("removed_value"),
     )
+
+
+def batch_cell_changes(puts: DataFrame, deletes: DataFrame, families: list[str]) -> DataFrame:
+    """The change feed of the table: per arrival batch, the cells it added, changed or removed.
+
+    A cell's state after a batch is decided by its last event in that batch
+    (events applied as the batch job applies them); a batch without events
+    for the cell leaves it as it was.  Output: ``batch_id, row_key, family,
+    qualifier, change`` (``added``, ``changed`` or ``removed``), ``old_value``
+    and ``new_value``.  A put repeating the current value, or a delete of an
+    absent cell, is no change.  The ordering window runs per cell over at
+    most one row per batch.
+    """
+    family_ok = F.col("family").isin(families) if families else F.lit(False)
+    events = valid_puts(puts, families).select(
+        *CELL_KEY, "batch_id", "seq", F.lit(True).alias("present"), "value"
+    ).unionByName(
+        deletes.filter(family_ok & F.col("row_key").isNotNull()).select(
+            *CELL_KEY, "batch_id", "seq", F.lit(False).alias("present"),
+            F.lit(None).cast("string").alias("value"),
+        )
+    )
+    per_batch = events.groupBy(*CELL_KEY, "batch_id").agg(
+        F.max(F.struct("seq", "present", "value")).alias("w")
+    ).select(*CELL_KEY, "batch_id", F.col("w.present").alias("present"), F.col("w.value").alias("value"))
+    by_batch = Window.partitionBy(*CELL_KEY).orderBy("batch_id")
+    was = per_batch.select(
+        "*",
+        F.coalesce(F.lag("present").over(by_batch), F.lit(False)).alias("was_present"),
+        F.lag("value").over(by_batch).alias("old_value"),
+    )
+    change = (
+        F.when(~F.col("was_present") & F.col("present"), F.lit("added"))
+        .when(F.col("was_present") & ~F.col("present"), F.lit("removed"))
+        .when(F.col("was_present") & F.col("present") & (F.col("old_value") != F.col("value")), F.lit("changed"))
+    )
+    return was.select(
+        "batch_id", *CELL_KEY, change.alias("change"),
+        F.when(F.col("was_present"), F.col("old_value")).alias("old_value"),
+        F.when(F.col("present"), F.col("value")).alias("new_value"),
+    ).filter(F.col("change").isNotNull())

@@ -160,3 +160,32 @@ HOURLY_ACTIVITY_EVENTS_SQL = f"""
 SELECT date_trunc('hour', client_ts) AS window_start, value AS activity_type, count(*)::BIGINT AS events
 FROM ({ACTIVITY_EVENTS_SQL}) WHERE client_ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def batch_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells each arrival batch added, changed or removed, with old and new values."""
+    return H.batch_cell_changes(_puts(spark, folder), read_table(spark, folder, "cell_deletes"),
+                                families(spark, folder))
+
+
+BATCH_CELL_CHANGES_SQL = f"""
+WITH events AS (
+  SELECT row_key, family, qualifier, batch_id, seq, TRUE AS present, value FROM ({VALID_PUTS_SQL})
+  UNION ALL
+  SELECT row_key, family, qualifier, batch_id, seq, FALSE, NULL FROM cell_deletes
+  WHERE family IN (SELECT family FROM family_defs WHERE table_name = 'customer_activity')
+), per_batch AS (
+  SELECT row_key, family, qualifier, batch_id, present, value FROM events
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, batch_id ORDER BY seq DESC) = 1
+), was AS (
+  SELECT *, coalesce(lag(present) OVER w, FALSE) AS was_present, lag(value) OVER w AS old_value
+  FROM per_batch WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY batch_id)
+)
+SELECT batch_id, row_key, family, qualifier,
+       CASE WHEN NOT was_present AND present THEN 'added'
+            WHEN was_present AND NOT present THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN was_present THEN old_value END AS old_value,
+       CASE WHEN present THEN value END AS new_value
+FROM was
+WHERE (was_present <> present) OR (was_present AND present AND old_value <> value)
+"""

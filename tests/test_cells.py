@@ -265,3 +265,22 @@ def test_batch_job_restarts_where_it_stopped(spark, scratch):
     assert rows(again) == rows(final)
     assert rows(quarantined_puts(spark, scratch).select("seq", "reason")) == [
         (2, "null_key"), (6, "unknown_family")]
+
+
+def test_batch_change_feed(spark):
+    from cellar.operators.history import batch_cell_changes
+
+    puts = golden_puts(spark).unionByName(spark.createDataFrame(
+        [(60, 1, "C001", "profile", "city", "Bergen", None), (61, 1, "C002", "profile", "city", "Lima", None),
+         (200, 2, "C005", "activity", "type", "CLICK", None)], PUT_SCHEMA))
+    feed = batch_cell_changes(puts, golden_deletes(spark), FAMILIES)
+    by_batch = {b: sorted((r["row_key"], r["qualifier"], r["change"], r["old_value"], r["new_value"])
+                          for r in feed.filter(f"batch_id = {b}").collect()) for b in (0, 1, 2)}
+    assert len(by_batch[0]) == 25 and {c[2] for c in by_batch[0]} == {"added"}
+    assert by_batch[1] == [
+        ("C001", "city", "changed", "Oslo", "Bergen"),
+        ("C005", "product", "removed", "Bicycle", None),
+        ("C005", "timestamp", "removed", "2026-08-20 10:35:00", None),
+        ("C005", "type", "removed", "VIEW", None),
+    ]
+    assert by_batch[2] == [("C005", "type", "added", None, "CLICK")]

@@ -64,6 +64,7 @@ CASES = {
     "repeated_delivery_counts": (history.repeated_delivery_counts, history.REPEATED_DELIVERY_COUNTS_SQL),
     "batch_state_summary": (history.batch_state_summary, history.BATCH_STATE_SUMMARY_SQL),
     "delete_effects": (history.delete_effects, history.DELETE_EFFECTS_SQL),
+    "batch_cell_changes": (history.batch_cell_changes, history.BATCH_CELL_CHANGES_SQL),
     "activity_csv_load": (csv.activity_csv_load, csv.ACTIVITY_CSV_LOAD_SQL),
     "activity_csv_rejects": (csv.activity_csv_rejects, csv.ACTIVITY_CSV_REJECTS_SQL),
     "records_to_cells": (csv.records_to_cells, csv.RECORDS_TO_CELLS_SQL),
