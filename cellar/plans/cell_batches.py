@@ -5,7 +5,9 @@ writes the events (valid puts and all deletes) partitioned by ``batch_id``,
 and the invalid puts with their reason go to this run's quarantine folder.
 Each batch then reads only its own partition, merges it into the stored
 state (one row per cell, last event by seq, tombstones kept), writes the new
-state to a new folder and records the batch id as the version.
+state to a new folder as a table bucketed by cell, and records the batch id
+as the version.  Because the stored state is bucketed by cell, the merge
+shuffles only the batch's events, never the whole table.
 
 A restart reads the last recorded batch and stages only the later ones.
 Because a state merge is idempotent, re-applying a batch that was written but
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.cells import CELL_KEY, put_reject_reason
-from cellar.operators.cells import cell_state, merge_state, present_cells
+from cellar.operators.cells import cell_state, present_cells
 from cellar.plans.versioned import VersionedTable
 
 STATE_SCHEMA = "row_key STRING, family STRING, qualifier STRING, seq BIGINT, present BOOLEAN, value STRING"
@@ -64,20 +66,58 @@ def stage_batches(puts: DataFrame, deletes: DataFrame, families: list[str], afte
     events.write.partitionBy("batch_id").parquet(staged_dir)
 
 
+def _state_table(spark: SparkSession, name: str, path: str, buckets: int) -> DataFrame:
+    """A stored state version as a bucketed table, registered again if this session lacks it."""
+    if not spark.catalog.tableExists(name):
+        keys = ", ".join(CELL_KEY)
+        spark.sql(
+            f"CREATE TABLE {name} ({STATE_SCHEMA}) USING parquet CLUSTERED BY ({keys}) "
+            f"SORTED BY ({keys}) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(name)
+
+
+def merge_into_state(previous: DataFrame | None, events: DataFrame) -> DataFrame:
+    """The state after ``events``: per cell, the later of the stored winner and the batch's winner.
+
+    The batch is reduced to one winner per cell first (partial aggregation,
+    then a shuffle of the batch only).  A state stored bucketed by cell joins
+    it without being shuffled itself, so each batch moves its own events,
+    not the whole table.  Equal seqs are the same event, so a replayed batch
+    changes nothing.
+    """
+    batch = cell_state(events)
+    if previous is None:
+        return batch
+    joined = previous.alias("s").join(batch.alias("b"), CELL_KEY, "full_outer")
+    take = F.col("b.seq").isNotNull() & (F.col("s.seq").isNull() | (F.col("b.seq") > F.col("s.seq")))
+    return joined.select(
+        *CELL_KEY,
+        *[F.when(take, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ("seq", "present", "value")],
+    )
+
+
 def run_cell_batches(spark: SparkSession, puts: DataFrame, deletes: DataFrame,
                      families: list[str], out_dir: str,
-                     up_to: int | None = None) -> DataFrame:
+                     up_to: int | None = None, buckets: int | None = None) -> DataFrame:
     """Apply every batch not yet recorded under ``out_dir``; return the present cells.
 
     ``out_dir`` holds the versioned state (``state/``), this run's staged
     events (``staged/<run>``) and quarantined puts (``rejects/<run>``).
-    ``up_to`` stops after that batch.
+    Each state version is a table bucketed by cell into ``buckets`` buckets
+    (default: the shuffle partition count), kept for the whole history of
+    ``out_dir``.  ``up_to`` stops after that batch.
     """
     table = VersionedTable(spark, f"{out_dir}/state")
     head = table.latest()
     done = head[0] if head else None
     pending = [b for b in batch_ids(puts, deletes)
                if (done is None or b > done) and (up_to is None or b <= up_to)]
+    n = int(head[2].get("buckets")) if head and head[2].get("buckets") else (
+        buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    database = spark.catalog.currentDatabase()
+    previous = (_state_table(spark, f"`{database}`.`{head[2]['table']}`", head[1], n)
+                if head and head[2].get("table") else None)
     state_path = head[1] if head else None
     if pending:
         run = uuid.uuid4().hex[:12]
@@ -88,11 +128,17 @@ def run_cell_batches(spark: SparkSession, puts: DataFrame, deletes: DataFrame,
         staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_dir)
         for b in pending:
             events = staged.filter(F.col("batch_id") == b).drop("batch_id")
-            if state_path is None:
-                state = cell_state(events)
-            else:
-                state = merge_state(spark.read.schema(STATE_SCHEMA).parquet(state_path), events)
-            state_path = table.commit(b, state, meta={"batch_id": b})
+            state = merge_into_state(previous, events)
+            name = f"cell_state_{run}_v{b}"
+            qualified = f"`{database}`.`{name}`"
+
+            def write(path: str, state: DataFrame = state, qualified: str = qualified) -> None:
+                (state.write.bucketBy(n, *CELL_KEY).sortBy(*CELL_KEY)
+                 .option("path", path).saveAsTable(qualified))
+
+            state_path = table.commit(b, None, meta={"batch_id": b, "table": name, "buckets": n},
+                                      write=write)
+            previous = spark.table(qualified)
     if state_path is None:
         return spark.createDataFrame([], "row_key STRING, family STRING, qualifier STRING, value STRING")
     return present_cells(spark.read.schema(STATE_SCHEMA).parquet(state_path))

@@ -99,13 +99,20 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(head[1])
 
-    def commit(self, version: int, df: DataFrame, meta: dict | None = None,
-               partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as ``version`` to a new folder, then record it."""
+    def commit(self, version: int, df: DataFrame | None, meta: dict | None = None,
+               partition_by: list[str] | None = None, write=None) -> str:
+        """Write ``df`` as ``version`` to a new folder, then record it.
+
+        ``write``, when given, is called with the new folder instead and does
+        the writing itself (for example as a bucketed table).
+        """
         path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if write is not None:
+            write(path)
+        else:
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
         self._write_record(int(version), {"version": int(version), "path": path, "meta": meta or {}})
         return path

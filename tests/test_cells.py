@@ -258,6 +258,11 @@ def test_batch_job_restarts_where_it_stopped(spark, scratch):
     deletes = spark.createDataFrame([(4, 1, "K", "profile", "name")], DELETE_SCHEMA)
     first = run_cell_batches(spark, puts, deletes, FAMILIES, scratch, up_to=1)
     assert first.count() == 0 and last_applied_batch(spark, scratch) == 1
+    # A new session knows none of the stored versions; dropping their catalog
+    # entries (the files stay) makes this session look like one.
+    for t in spark.catalog.listTables():
+        if t.name.startswith("cell_state_"):
+            spark.sql(f"DROP TABLE `{t.database}`.`{t.name}`")
     final = run_cell_batches(spark, puts, deletes, FAMILIES, scratch)
     assert rows(final) == [("K", "activity", "type", "VIEW")]
     assert last_applied_batch(spark, scratch) == 2
