@@ -97,6 +97,32 @@ def merge_into_state(previous: DataFrame | None, events: DataFrame) -> DataFrame
     )
 
 
+def stored_state(spark: SparkSession, table: VersionedTable) -> DataFrame | None:
+    """The newest committed state version as a bucketed table, or None."""
+    head = table.latest()
+    if head is None:
+        return None
+    meta = head[2]
+    if not meta.get("table"):
+        return spark.read.schema(STATE_SCHEMA).parquet(head[1])
+    database = spark.catalog.currentDatabase()
+    return _state_table(spark, f"`{database}`.`{meta['table']}`", head[1], int(meta["buckets"]))
+
+
+def commit_state(spark: SparkSession, table: VersionedTable, version: int, state: DataFrame,
+                 buckets: int, token: str, meta: dict | None = None) -> DataFrame:
+    """Write ``state`` as ``version``, bucketed by cell, record it and return the stored table."""
+    database = spark.catalog.currentDatabase()
+    name = f"cell_state_{token}_v{int(version)}"
+    qualified = f"`{database}`.`{name}`"
+
+    def write(path: str) -> None:
+        state.write.bucketBy(buckets, *CELL_KEY).sortBy(*CELL_KEY).option("path", path).saveAsTable(qualified)
+
+    table.commit(version, None, meta={**(meta or {}), "table": name, "buckets": buckets}, write=write)
+    return spark.table(qualified)
+
+
 def run_cell_batches(spark: SparkSession, puts: DataFrame, deletes: DataFrame,
                      families: list[str], out_dir: str,
                      up_to: int | None = None, buckets: int | None = None) -> DataFrame:

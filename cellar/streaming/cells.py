@@ -14,17 +14,16 @@ The streaming query's own checkpoint records which input files were read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.cells import CELL_KEY
-from cellar.operators.cells import (
-    cell_events, cell_state, family_rows, merge_state, present_cells, put_rejects, valid_puts,
-)
+from cellar.operators.cells import cell_events, family_rows, present_cells, put_rejects, valid_puts
 from cellar.operators.views import map_columns
-from cellar.plans.cell_batches import STATE_SCHEMA
+from cellar.plans.cell_batches import commit_state, merge_into_state, stored_state
 from cellar.plans.versioned import VersionedTable, attempt_path
 
 PUT_COLUMNS = ["seq", "batch_id", "row_key", "family", "qualifier", "value", "client_ts"]
@@ -68,6 +67,8 @@ def cell_change_handler(spark: SparkSession, families: list[str], out_dir: str,
     """
     state_table = VersionedTable(spark, f"{out_dir}/state")
     counts_table = VersionedTable(spark, f"{out_dir}/counts")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token = uuid.uuid4().hex[:12]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if state_table.committed(epoch):
@@ -75,12 +76,12 @@ def cell_change_handler(spark: SparkSession, families: list[str], out_dir: str,
         puts, deletes = _split(batch)
         put_rejects(puts, families).write.parquet(attempt_path(f"{out_dir}/rejects", epoch))
         events = cell_events(puts, deletes, families).checkpoint()
-        previous = state_table.read(STATE_SCHEMA)
-        state = cell_state(events) if previous is None else merge_state(previous, events)
+        previous = stored_state(spark, state_table)
+        state = merge_into_state(previous, events)
         if mapping is not None:
             state = state.checkpoint()
             _commit_counts(spark, counts_table, epoch, previous, state, events, families, mapping)
-        state_table.commit(epoch, state)
+        commit_state(spark, state_table, epoch, state, buckets, token)
 
     return handle
 
@@ -123,7 +124,7 @@ def run_cell_stream(spark: SparkSession, puts: DataFrame, deletes: DataFrame | N
 
 
 def current_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = VersionedTable(spark, f"{out_dir}/state").read(STATE_SCHEMA)
+    state = stored_state(spark, VersionedTable(spark, f"{out_dir}/state"))
     if state is None:
         return spark.createDataFrame([], "row_key STRING, family STRING, qualifier STRING, value STRING")
     return present_cells(state)
