@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from cellar.functions.cells import CELL_KEY
 from cellar.operators.cells import unique_valid_puts, valid_puts
-from cellar.operators.ordered import previous_in_order
+from cellar.operators.ordered import previous_in_order, seq_span
 from cellar.operators.views import top_counts
 
 
@@ -64,7 +64,7 @@ def city_moves(puts: DataFrame, families: list[str]) -> DataFrame:
     cities = unique_valid_puts(puts, families).filter(
         (F.col("family") == "profile") & (F.col("qualifier") == "city")
     ).select("row_key", "seq", "value")
-    with_prev = previous_in_order(cities, ["row_key"], "seq", ["value"])
+    with_prev = previous_in_order(cities, ["row_key"], "seq", ["value"], span=seq_span(puts.select("seq")))
     moved = F.col("has_prev") & ~F.col("prev_value").eqNullSafe(F.col("value"))
     summary = with_prev.groupBy("row_key").agg(
         F.count(F.when(moved, F.lit(1))).cast("long").alias("moves"),
@@ -194,7 +194,8 @@ def delete_effects(puts: DataFrame, deletes: DataFrame, families: list[str]) ->
         F.lit(True).alias("is_put"), "value",
     )
     events = valid.unionByName(dels)
-    with_prev = previous_in_order(events, CELL_KEY, "seq", ["is_put", "value"])
+    span = seq_span(puts.select("seq"), deletes.select("seq"))
+    with_prev = previous_in_order(events, CELL_KEY, "seq", ["is_put", "value"], span=span)
     removed = F.coalesce(F.col("prev_is_put"), F.lit(False))
     return with_prev.filter(~F.col("is_put")).select(
         "seq", "batch_id", *CELL_KEY,

@@ -17,10 +17,25 @@ from pyspark.sql.window import Window
 DEFAULT_BUCKETS = 4096
 
 
-def _bucketed(df: DataFrame, order: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: equal-width ranges of ``order`` over its whole span."""
-    span = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = span["lo"], span["hi"]
+def seq_span(*frames: DataFrame, order: str = "seq") -> tuple[int | None, int | None]:
+    """Smallest and largest ``order`` over ``frames``: one scan of that column each."""
+    lows, highs = [], []
+    for df in frames:
+        row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+        if row["lo"] is not None:
+            lows.append(int(row["lo"]))
+            highs.append(int(row["hi"]))
+    return (min(lows), max(highs)) if lows else (None, None)
+
+
+def _bucketed(df: DataFrame, order: str, buckets: int,
+              span: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """Add ``_bucket``: equal-width ranges of ``order`` over its whole span.
+
+    ``span`` may be any range covering the values (for example the range of
+    the raw log the frame was derived from); without it one pass finds it.
+    """
+    lo, hi = span if span is not None else seq_span(df, order=order)
     if lo is None:
         return df.withColumn("_bucket", F.lit(0).cast("long"))
     width = max(1, (int(hi) - int(lo)) // buckets + 1)
@@ -28,14 +43,15 @@ def _bucketed(df: DataFrame, order: str, buckets: int) -> DataFrame:
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: str, columns: list[str],
-                      prefix: str = "prev_", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      prefix: str = "prev_", buckets: int = DEFAULT_BUCKETS,
+                      span: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each column: the value on the previous row of the
     same key in ``order`` (NULL on a key's first row), plus ``has_prev``.
 
     ``order`` must be unique within a key.  Equivalent to ``lag`` over
     ``partitionBy(keys).orderBy(order)``, computed without a per-key task.
     """
-    work = _bucketed(df, order, buckets)
+    work = _bucketed(df, order, buckets, span)
     part = keys + ["_bucket"]
     w_in = Window.partitionBy(*part).orderBy(order)
     packed = F.struct(F.lit(True).alias("_has"), *[F.col(c) for c in columns])
