@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cellar.session import checkpoint_root
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -74,16 +76,30 @@ def previous_in_order(df: DataFrame, keys: list[str], order: str, columns: list[
     return out
 
 
-def dense_positions(df: DataFrame, order: str, start: int, out: str = "position") -> DataFrame:
+def dense_positions(df: DataFrame, order: str, start: int, out: str = "position",
+                    partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` (unique) and add ``start``.
 
-    Range-partitions on ``order``, counts rows per range, turns the counts
-    into offsets (one small row per range) and adds each row's place inside
-    its range.  No step gathers the rows into one task.
+    Range-partitions on ``order`` and sorts each range, so a row's place in
+    its range is the low 33 bits of ``monotonically_increasing_id`` and the
+    range is the high bits.  The numbered rows are checkpointed once: range
+    bounds come from a sample, so the counts and the rows must be read from
+    the same materialised ranges.  Counts per range become offsets (one small
+    row per range, broadcast), which are added to each row's place.  One
+    shuffle; no step gathers the rows into one task.
     """
-    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
-    w_in = Window.partitionBy("_range").orderBy(order)
-    ranged = ranged.withColumn("_local", F.row_number().over(w_in) - 1)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mid = F.monotonically_increasing_id()
+    ranged = (
+        df.repartitionByRange(n, order)
+        .sortWithinPartitions(order)
+        .withColumn("_mid", mid)
+        .withColumn("_range", F.shiftrightunsigned(F.col("_mid"), 33))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint()
+    )
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -96,4 +112,4 @@ def dense_positions(df: DataFrame, order: str, start: int, out: str = "position"
     numbered = ranged.join(F.broadcast(offsets), "_range")
     return numbered.withColumn(
         out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long")
-    ).drop("_range", "_local", "_offset")
+    ).drop("_range", "_local", "_offset", "_mid")
