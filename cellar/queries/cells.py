@@ -25,8 +25,14 @@ PURGE_CUTOFF = "2026-06-01 00:00:00"
 
 
 def cell_put(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid put applied to an empty table, the highest seq winning per cell."""
-    return C.apply_puts(read_table(spark, folder, "cell_puts"), families(spark, folder))
+    """Every valid put applied to an empty table, the highest seq winning per cell.
+
+    Invalid puts are quarantined with their reason in a new run folder.
+    """
+    puts = read_table(spark, folder, "cell_puts")
+    fams = families(spark, folder)
+    C.put_rejects(puts, fams).write.parquet(f"{new_run_dir(spark, 'cell_put')}/rejects")
+    return C.apply_puts(puts, fams)
 
 
 CELL_PUT_SQL = f"""

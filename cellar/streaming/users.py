@@ -9,7 +9,8 @@ micro-batch keeps its new distinct requests in a log (``log/epoch=<e>/attempt=<t
   table and the whole log, since a late insert shifts the ids of later ones.
 
 Every version of the table records the high-water mark and the highest seq
-applied.  Outcomes of each micro-batch go to ``outcomes/epoch=<e>/attempt=<token>``; a
+applied.  Outcomes of each micro-batch go to ``outcomes/epoch=<e>/attempt=<token>`` and
+its rejected requests, with their reason, to ``rejects/epoch=<e>/attempt=<token>``; a
 rebuild rewrites all outcomes and the log entry notes from which micro-batch
 the outcomes are current.  A replayed micro-batch finds its version committed
 and is skipped.
@@ -71,6 +72,9 @@ def request_handler(spark: SparkSession, base: DataFrame, out_dir: str):
                                       materialize=checkpointed)
             outcomes_from = epoch
         kinds = kinds.checkpoint()
+        kinds.filter(F.col("kind") == "rejected").select("seq", "method", "id", "reason").write.parquet(
+            attempt_path(f"{out_dir}/rejects", epoch)
+        )
         request_outcomes(kinds, result["outcomes"]).write.parquet(
             attempt_path(f"{out_dir}/outcomes", epoch)
         )

@@ -100,6 +100,8 @@ def test_request_stream_matches_one_batch_replay(spark, scratch):
                                f"{scratch}/checkpoint")
     one_batch = U.evaluate_changes(base, U.request_kinds(reqs), 2)["table"]
     assert rows(table) == rows(one_batch) == [(1, "A2", 11), (3, "C", 30), (4, "E", 1)]
+    rejected = spark.read.parquet(f"{out}/rejects").dropDuplicates(["seq"])
+    assert rows(rejected.select("seq", "reason")) == [(5, "wrong_type_age")]
     # A replay of the first micro-batch leaves the table as it is.
     request_handler(spark, base, out)(reqs.filter("seq <= 3"), 0)
     assert rows(VersionedTable(spark, f"{out}/users").read("id BIGINT, name STRING, age INT")) == rows(table)
