@@ -149,8 +149,9 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
     """
     keep = materialize or (lambda df: df)
     inserts = keep(_number_inserts(kinds, start_id))
-    seq_floor = kinds.agg(F.min("seq").alias("m")).first()["m"]
-    base_seq = (int(seq_floor) - 1) if seq_floor is not None else 0
+    bounds = kinds.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    base_seq = (int(bounds["lo"]) - 1) if bounds["lo"] is not None else 0
+    span = (base_seq, int(bounds["hi"]) if bounds["hi"] is not None else base_seq)
 
     creations = base.select(
         "id", F.lit(base_seq).cast("long").alias("create_seq"), "name", "age"
@@ -183,7 +184,7 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
         "id", F.col("create_seq").alias("seq"), "name", "age", F.lit(False).alias("is_update")
     ).unionByName(live_updates)
     value_events = keep(value_events)
-    with_prev = previous_in_order(value_events, ["id"], "seq", ["name", "age"])
+    with_prev = previous_in_order(value_events, ["id"], "seq", ["name", "age"], span=span)
     update_outcomes = with_prev.filter(F.col("is_update")).select(
         "seq",
         F.when(

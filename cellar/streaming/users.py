@@ -61,17 +61,16 @@ def request_handler(spark: SparkSession, base: DataFrame, out_dir: str):
         in_order = head is None or meta["max_seq"] is None or stats["lo"] > meta["max_seq"]
         if in_order:
             current = table.read(USERS_SCHEMA) if head else base.select("id", "name", "age")
-            kinds = request_kinds(incoming)
+            kinds = request_kinds(incoming).checkpoint()
             result = evaluate_changes(current, kinds, int(meta["last_id"]), materialize=checkpointed)
             outcomes_from = meta.get("outcomes_from", 0)
         else:
             log = spark.read.parquet(log_root).filter(F.col("epoch") <= epoch).drop("epoch", "attempt")
-            kinds = request_kinds(log)
+            kinds = request_kinds(log).checkpoint()
             meta["last_id"] = last_id(base)
             result = evaluate_changes(base.select("id", "name", "age"), kinds, int(meta["last_id"]),
                                       materialize=checkpointed)
             outcomes_from = epoch
-        kinds = kinds.checkpoint()
         kinds.filter(F.col("kind") == "rejected").select("seq", "method", "id", "reason").write.parquet(
             attempt_path(f"{out_dir}/rejects", epoch)
         )
