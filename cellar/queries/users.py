@@ -211,6 +211,30 @@ def users_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 USERS_APPLY_CHANGES_SQL = ordered_changes_sql(CHANGE_KINDS_SQL) + "SELECT * FROM final"
 
 
+def users_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The users table as it stood halfway through the change log.
+
+    The point in time is the middle of the log's seq range; every change at
+    or below it is applied in seq order, exactly as the full replay applies
+    them, and the rest are ignored.
+    """
+    checkpoint_root(spark)
+    changes = read_table(spark, folder, "user_changes")
+    bounds = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    base = _base(spark, folder)
+    if bounds["lo"] is None:
+        return base
+    middle = (int(bounds["lo"]) + int(bounds["hi"])) // 2
+    kinds = U.change_kinds(changes.filter(F.col("seq") <= middle)).checkpoint()
+    return U.evaluate_changes(base, kinds, U.last_id(base))["table"]
+
+
+USERS_AS_OF_SQL = ordered_changes_sql(CHANGE_KINDS_SQL.replace(
+    "FROM user_changes ORDER BY seq",
+    "FROM user_changes WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM user_changes) ORDER BY seq",
+)) + "SELECT * FROM final"
+
+
 def users_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every user as a JSON-lines object and read the files back as ``id, json``."""
     out = new_run_dir(spark, "users_json_export")

@@ -51,6 +51,7 @@ CASES = {
     "users_change_outcomes": (users.users_change_outcomes, users.USERS_CHANGE_OUTCOMES_SQL),
     "users_apply_changes": (users.users_apply_changes, users.USERS_APPLY_CHANGES_SQL),
     "users_duplicate_payloads": (users.users_duplicate_payloads, users.USERS_DUPLICATE_PAYLOADS_SQL),
+    "users_as_of": (users.users_as_of, users.USERS_AS_OF_SQL),
     "requests_to_changes": (users.requests_to_changes, users.REQUESTS_TO_CHANGES_SQL),
     "user_requests_apply": (users.user_requests_apply, users.USER_REQUESTS_APPLY_SQL),
     "request_outcome_summary": (users.request_outcome_summary, users.REQUEST_OUTCOME_SUMMARY_SQL),
