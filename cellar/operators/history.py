@@ -18,6 +18,7 @@ from cellar.functions.cells import CELL_KEY
 from cellar.operators.cells import unique_valid_puts, valid_puts
 from cellar.operators.ordered import previous_in_order, seq_span
 from cellar.operators.views import top_counts
+from cellar.session import checkpoint_root
 
 
 def activity_events(puts: DataFrame, families: list[str]) -> DataFrame:
@@ -129,7 +130,11 @@ def batch_state_summary(puts: DataFrame, deletes: DataFrame, families: list[str]
     number of present cells is above zero.  Windows here run per cell or per
     row over at most one row per batch.
     """
-    valid = unique_valid_puts(puts, families)
+    checkpoint_root(puts.sparkSession)
+    # Both the state changes and the put counts read the distinct puts, and
+    # both the cell and the row totals read the cell changes: each is
+    # checkpointed once instead of being recomputed per use.
+    valid = unique_valid_puts(puts, families).select(*CELL_KEY, "batch_id", "seq").checkpoint()
     family_ok = F.col("family").isin(families) if families else F.lit(False)
     events = valid.select(*CELL_KEY, "batch_id", "seq", F.lit(1).alias("present")).unionByName(
         deletes.filter(family_ok).select(*CELL_KEY, "batch_id", "seq", F.lit(0).alias("present"))
@@ -140,7 +145,7 @@ def batch_state_summary(puts: DataFrame, deletes: DataFrame, families: list[str]
     w_cell = Window.partitionBy(*CELL_KEY).orderBy("batch_id")
     cell_delta = per_batch.withColumn(
         "delta", F.col("present") - F.coalesce(F.lag("present").over(w_cell), F.lit(0))
-    ).filter(F.col("delta") != 0)
+    ).filter(F.col("delta") != 0).checkpoint()
 
     row_delta = cell_delta.groupBy("row_key", "batch_id").agg(F.sum("delta").alias("d"))
     w_row = Window.partitionBy("row_key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
