@@ -49,3 +49,26 @@ def test_key_filter_is_pushed_to_the_stored_table(spark, small, scratch):
 def test_no_python_in_the_plan(spark, small, query):
     text = plan(query(spark, small))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_batch_merge_shuffles_only_the_batch(spark, small, scratch):
+    from cellar.plans.cell_batches import merge_into_state, run_cell_batches
+
+    fams = ["activity", "profile"]
+    puts = spark.read.parquet(f"{small}/cell_puts.parquet")
+    deletes = spark.read.parquet(f"{small}/cell_deletes.parquet")
+    run_cell_batches(spark, puts, deletes, fams, scratch, up_to=1)
+    stored = [t for t in spark.catalog.listTables() if t.name.startswith("cell_state_")][-1]
+    previous = spark.table(f"`{stored.database}`.`{stored.name}`")
+    events = C.cell_events(puts.filter("batch_id = 2"), deletes.filter("batch_id = 2"), fams)
+    text = plan(merge_into_state(previous, events))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1
+    assert "Bucketed: true" in text
+
+
+def test_cell_state_is_reduced_before_the_shuffle(spark, small):
+    text = plan(cells.cell_put(spark, small))
+    lines = text.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("partial_max" in line for line in lines[exchange:])
