@@ -21,13 +21,12 @@ def declared_families(family_defs: DataFrame, table_name: str) -> list[str]:
     rows = (
         family_defs.filter(F.col("table_name") == table_name)
         .select("family")
-        .distinct()
         .limit(MAX_FAMILIES + 1)
         .collect()
     )
     if len(rows) > MAX_FAMILIES:
         raise ValueError(f"{table_name} declares more than {MAX_FAMILIES} families")
-    return sorted(r["family"] for r in rows if r["family"] is not None)
+    return sorted({r["family"] for r in rows if r["family"] is not None})
 
 
 def put_reject_reason(families: list[str]) -> Column:

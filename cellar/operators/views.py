@@ -19,13 +19,16 @@ def view_mapping(column_mappings: DataFrame, view_name: str) -> list[tuple[str,
     rows = (
         column_mappings.filter(F.col("view_name") == view_name)
         .select("col_pos", "column_name", "cell_ref")
-        .dropDuplicates(["col_pos"])
         .limit(MAX_MAPPED_COLUMNS + 1)
         .collect()
     )
     if len(rows) > MAX_MAPPED_COLUMNS:
         raise ValueError(f"view {view_name} maps more than {MAX_MAPPED_COLUMNS} columns")
-    return [(r["column_name"], r["cell_ref"]) for r in sorted(rows, key=lambda r: r["col_pos"])]
+    # Rows sharing a position are copies; keep one per position.
+    by_pos = {}
+    for r in rows:
+        by_pos.setdefault(r["col_pos"], (r["column_name"], r["cell_ref"]))
+    return [by_pos[pos] for pos in sorted(by_pos)]
 
 
 def map_columns(rows: DataFrame, mapping: list[tuple[str, str]], families: list[str]) -> DataFrame:

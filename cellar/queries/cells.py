@@ -161,7 +161,7 @@ FAMILY_STATE_AS_OF_SQL = present_cells_sql(
 
 def _filtered(spark: SparkSession, folder: str, qualifier: str, op: str, value: str) -> DataFrame:
     fams = families(spark, folder)
-    rows = C.filter_rows_by_cell(current_rows(spark, folder), "activity", qualifier, op, value)
+    rows = C.filter_rows_by_cell(current_rows(spark, folder, fams), "activity", qualifier, op, value)
     return C.rows_to_cells(rows, fams)
 
 
@@ -225,7 +225,7 @@ def obsolete_activity_purge(spark: SparkSession, folder: str) -> DataFrame:
     Writes the purged table to a new folder and returns the removed cells.
     """
     fams = families(spark, folder)
-    rows = current_rows(spark, folder).checkpoint()
+    rows = current_rows(spark, folder, fams).checkpoint()
     purged, removed = C.purge_family_before(rows, "activity", "timestamp", PURGE_CUTOFF, fams)
     out = new_run_dir(spark, "obsolete_activity_purge")
     purged.write.parquet(f"{out}/table")

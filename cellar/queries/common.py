@@ -18,17 +18,21 @@ def families(spark: SparkSession, folder: str) -> list[str]:
     return declared_families(read_table(spark, folder, "family_defs"), ACTIVITY_TABLE)
 
 
-def current_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Present cells of ``customer_activity`` after every put and delete."""
-    fams = families(spark, folder)
+def current_cells(spark: SparkSession, folder: str, fams: list[str] | None = None) -> DataFrame:
+    """Present cells of ``customer_activity`` after every put and delete.
+
+    ``fams``, when the caller already read them, saves reading the families again.
+    """
+    fams = families(spark, folder) if fams is None else fams
     return apply_events(
         read_table(spark, folder, "cell_puts"), read_table(spark, folder, "cell_deletes"), fams
     )
 
 
-def current_rows(spark: SparkSession, folder: str) -> DataFrame:
+def current_rows(spark: SparkSession, folder: str, fams: list[str] | None = None) -> DataFrame:
     """``customer_activity`` as family rows (one map per family)."""
-    return family_rows(current_cells(spark, folder), families(spark, folder))
+    fams = families(spark, folder) if fams is None else fams
+    return family_rows(current_cells(spark, folder, fams), fams)
 
 
 def mapping(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
@@ -38,7 +42,7 @@ def mapping(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 def activity_view(spark: SparkSession, folder: str) -> DataFrame:
     """The six-column activity view over the current family rows."""
     fams = families(spark, folder)
-    return map_columns(current_rows(spark, folder), mapping(spark, folder), fams)
+    return map_columns(current_rows(spark, folder, fams), mapping(spark, folder), fams)
 
 
 # Reference SQL shared by the queries (DuckDB dialect, tables as views by name).

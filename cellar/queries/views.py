@@ -22,8 +22,9 @@ SAMPLE_SEED = 20260301
 def family_table_create(spark: SparkSession, folder: str) -> DataFrame:
     """Create ``customer_db.customer_activity`` with its families and store its rows."""
     root = new_run_dir(spark, "family_table_create")
-    table = create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, current_rows(spark, folder), root)
-    return table.select("row_key", *_declared_order(families(spark, folder)))
+    fams = families(spark, folder)
+    table = create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, current_rows(spark, folder, fams), root)
+    return table.select("row_key", *_declared_order(fams))
 
 
 # The families of customer_activity in the order the table declares them.
@@ -61,7 +62,7 @@ def mapped_view(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "mapped_view")
     use_database(spark, ACTIVITY_DB, f"{checkpoint_root(spark)}/cellar/{ACTIVITY_DB}.db")
     fams = families(spark, folder)
-    create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, current_rows(spark, folder), root)
+    create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, current_rows(spark, folder, fams), root)
     return register_view(spark, ACTIVITY_DB, ACTIVITY_VIEW, ACTIVITY_TABLE, mapping(spark, folder), fams)
 
 
