@@ -141,10 +141,7 @@ def run_cell_batches(spark: SparkSession, puts: DataFrame, deletes: DataFrame,
                if (done is None or b > done) and (up_to is None or b <= up_to)]
     n = int(head[2].get("buckets")) if head and head[2].get("buckets") else (
         buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    database = spark.catalog.currentDatabase()
-    previous = (_state_table(spark, f"`{database}`.`{head[2]['table']}`", head[1], n)
-                if head and head[2].get("table") else None)
-    state_path = head[1] if head else None
+    state = stored_state(spark, table)
     if pending:
         run = uuid.uuid4().hex[:12]
         staged_dir = f"{out_dir}/staged/run={run}"
@@ -154,20 +151,11 @@ def run_cell_batches(spark: SparkSession, puts: DataFrame, deletes: DataFrame,
         staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_dir)
         for b in pending:
             events = staged.filter(F.col("batch_id") == b).drop("batch_id")
-            state = merge_into_state(previous, events)
-            name = f"cell_state_{run}_v{b}"
-            qualified = f"`{database}`.`{name}`"
-
-            def write(path: str, state: DataFrame = state, qualified: str = qualified) -> None:
-                (state.write.bucketBy(n, *CELL_KEY).sortBy(*CELL_KEY)
-                 .option("path", path).saveAsTable(qualified))
-
-            state_path = table.commit(b, None, meta={"batch_id": b, "table": name, "buckets": n},
-                                      write=write)
-            previous = spark.table(qualified)
-    if state_path is None:
+            state = commit_state(spark, table, b, merge_into_state(state, events), n, run,
+                                 meta={"batch_id": b})
+    if state is None:
         return spark.createDataFrame([], "row_key STRING, family STRING, qualifier STRING, value STRING")
-    return present_cells(spark.read.schema(STATE_SCHEMA).parquet(state_path))
+    return present_cells(state)
 
 
 def quarantined_puts(spark: SparkSession, out_dir: str) -> DataFrame:
