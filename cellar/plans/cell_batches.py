@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cellar.functions.cells import CELL_KEY, put_reject_reason
 from cellar.operators.cells import cell_state, present_cells
 from cellar.plans.versioned import VersionedTable
+from cellar.session import checkpoint_root
 
 STATE_SCHEMA = "row_key STRING, family STRING, qualifier STRING, seq BIGINT, present BOOLEAN, value STRING"
 STAGED_SCHEMA = (
@@ -66,6 +67,17 @@ def stage_batches(puts: DataFrame, deletes: DataFrame, families: list[str], afte
     events.write.partitionBy("batch_id").parquet(staged_dir)
 
 
+# The catalog database holding the stored state versions, apart from the user's tables.
+STATE_DATABASE = "cellar_state"
+
+
+def _state_database(spark: SparkSession) -> str:
+    """Create the state database (its folder under the checkpoint root) if absent; return its name."""
+    location = f"{checkpoint_root(spark)}/cellar/{STATE_DATABASE}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{STATE_DATABASE}` LOCATION '{location}'")
+    return STATE_DATABASE
+
+
 def _state_table(spark: SparkSession, name: str, path: str, buckets: int) -> DataFrame:
     """A stored state version as a bucketed table, registered again if this session lacks it."""
     if not spark.catalog.tableExists(name):
@@ -105,14 +117,14 @@ def stored_state(spark: SparkSession, table: VersionedTable) -> DataFrame | None
     meta = head[2]
     if not meta.get("table"):
         return spark.read.schema(STATE_SCHEMA).parquet(head[1])
-    database = spark.catalog.currentDatabase()
+    database = _state_database(spark)
     return _state_table(spark, f"`{database}`.`{meta['table']}`", head[1], int(meta["buckets"]))
 
 
 def commit_state(spark: SparkSession, table: VersionedTable, version: int, state: DataFrame,
                  buckets: int, token: str, meta: dict | None = None) -> DataFrame:
     """Write ``state`` as ``version``, bucketed by cell, record it and return the stored table."""
-    database = spark.catalog.currentDatabase()
+    database = _state_database(spark)
     name = f"cell_state_{token}_v{int(version)}"
     qualified = f"`{database}`.`{name}`"
 

@@ -249,7 +249,7 @@ def test_batches_in_any_split_match_the_model(spark, events, n_batches, seed):
 
 
 def test_batch_job_restarts_where_it_stopped(spark, scratch):
-    from cellar.plans.cell_batches import last_applied_batch, quarantined_puts, run_cell_batches
+    from cellar.plans.cell_batches import STATE_DATABASE, last_applied_batch, quarantined_puts, run_cell_batches
 
     puts = spark.createDataFrame(
         [(1, 0, "K", "profile", "name", "A", None), (2, 0, None, "profile", "name", "x", None),
@@ -260,9 +260,12 @@ def test_batch_job_restarts_where_it_stopped(spark, scratch):
     assert first.count() == 0 and last_applied_batch(spark, scratch) == 1
     # A new session knows none of the stored versions; dropping their catalog
     # entries (the files stay) makes this session look like one.
-    for t in spark.catalog.listTables():
+    dropped = 0
+    for t in spark.catalog.listTables(STATE_DATABASE):
         if t.name.startswith("cell_state_"):
-            spark.sql(f"DROP TABLE `{t.database}`.`{t.name}`")
+            spark.sql(f"DROP TABLE `{STATE_DATABASE}`.`{t.name}`")
+            dropped += 1
+    assert dropped > 0
     final = run_cell_batches(spark, puts, deletes, FAMILIES, scratch)
     assert rows(final) == [("K", "activity", "type", "VIEW")]
     assert last_applied_batch(spark, scratch) == 2

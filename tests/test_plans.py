@@ -52,13 +52,13 @@ def test_no_python_in_the_plan(spark, small, query):
 
 
 def test_batch_merge_shuffles_only_the_batch(spark, small, scratch):
-    from cellar.plans.cell_batches import merge_into_state, run_cell_batches
+    from cellar.plans.cell_batches import STATE_DATABASE, merge_into_state, run_cell_batches
 
     fams = ["activity", "profile"]
     puts = spark.read.parquet(f"{small}/cell_puts.parquet")
     deletes = spark.read.parquet(f"{small}/cell_deletes.parquet")
     run_cell_batches(spark, puts, deletes, fams, scratch, up_to=1)
-    stored = [t for t in spark.catalog.listTables() if t.name.startswith("cell_state_")][-1]
+    stored = [t for t in spark.catalog.listTables(STATE_DATABASE) if t.name.startswith("cell_state_")][-1]
     previous = spark.table(f"`{stored.database}`.`{stored.name}`")
     events = C.cell_events(puts.filter("batch_id = 2"), deletes.filter("batch_id = 2"), fams)
     text = plan(merge_into_state(previous, events))
