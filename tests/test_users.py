@@ -46,7 +46,7 @@ def test_dirty_ops_and_missing_fields_are_rejected(spark):
                    (6, "delete", None, "rejected")]
 
 
-# Request bodies as a client might send them (all made up for the test).
+# Request bodies as a client might send them, odd ones included (all made up for the test).
 BODIES = [
     ('{"name":"Fir","age":30}', None, "Fir", 30),
     ('{"age": "30", "name": "Fir"}', None, "Fir", 30),
@@ -62,6 +62,18 @@ BODIES = [
     ('{"name":"Fir","age":3000000000}', "wrong_type_age", None, None),
     ('{"name":"Fir","age":"3000000000"}', "wrong_type_age", None, None),
     ('{"name":"Fir","age":2147483647}', None, "Fir", 2147483647),
+    (' { "name" : "Fir" , "age" : 30 } ', None, "Fir", 30),
+    ('{"name":"Tab\\tQuote\\"","age":"007"}', None, 'Tab\tQuote"', 7),
+    ('{"name":"Zero","age":"-0"}', None, "Zero", 0),
+    ('{"name":"Exp","age":1e2}', None, "Exp", 100),
+    ('{"name":"Exp","age":1.5e1}', None, "Exp", 15),
+    ('{"name":"Neg","age":-2147483648}', None, "Neg", -2147483648),
+    ('{"name":"Neg","age":-2147483649}', "wrong_type_age", None, None),
+    ('{"name":{"first":"F"},"age":3}', "wrong_type_name", None, None),
+    ('{"name":"Arr","age":[3]}', "wrong_type_age", None, None),
+    ('{"name":"Plus","age":"+3"}', "wrong_type_age", None, None),
+    ('{"name":"Space","age":" 3"}', "wrong_type_age", None, None),
+    ('"just text"', "malformed_json", None, None),
     ('{x', "malformed_json", None, None),
     ('[1,2]', "malformed_json", None, None),
     (None, "malformed_json", None, None),
