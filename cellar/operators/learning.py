@@ -21,19 +21,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellar.functions.cells import ACTIVITY_TYPES, readable_type
 from cellar.operators.cells import family_rows, unique_valid_puts
 
-# The activity types the store knows, in upper case.
-ACTIVITY_TYPES = ["VIEW", "CLICK", "PURCHASE", "ADD_TO_CART", "RETURN"]
 PURCHASE = "PURCHASE"
 
 
-def readable_type(value: Column) -> Column:
-    """The canonical type of a type cell, or NULL when it is not one of the known types."""
-    canon = F.upper(F.trim(value))
-    return F.when(canon.isin(ACTIVITY_TYPES), canon)
-
-
 def _type_column(t: str) -> str:
     return f"n_{t.lower()}"
 

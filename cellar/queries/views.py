@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.functions.cells import readable_type
 from cellar.operators import views as V
 from cellar.plans.catalog import create_family_table, register_view, table_families, use_database
 from cellar.plans.reports_job import grouped_long_form, run_reports
@@ -150,6 +151,27 @@ ORDER BY purchasers DESC, product LIMIT 10
 """
 
 
+def activity_count_by_readable_type(spark: SparkSession, folder: str) -> DataFrame:
+    """View rows per activity type trimmed and upper-cased; unknown types form the group OTHER.
+
+    Rows without an activity type form the NULL group, as in the exact count.
+    """
+    view = activity_view(spark, folder)
+    canon = F.when(F.col("activity_type").isNotNull(),
+                   F.coalesce(readable_type(F.col("activity_type")), F.lit("OTHER")))
+    return V.count_by(view.select(canon.alias("activity_type")), "activity_type")
+
+
+ACTIVITY_COUNT_BY_READABLE_TYPE_SQL = f"""
+SELECT CASE WHEN activity_type IS NULL THEN NULL
+            WHEN upper(trim(activity_type)) IN ('VIEW', 'CLICK', 'PURCHASE', 'ADD_TO_CART', 'RETURN')
+              THEN upper(trim(activity_type))
+            ELSE 'OTHER' END AS activity_type,
+       count(*)::BIGINT AS activity_count
+FROM ({ACTIVITY_VIEW_SQL}) GROUP BY 1
+"""
+
+
 def activity_view_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of the view rows."""
     return V.seeded_sample(activity_view(spark, folder), "customer_id", SAMPLE_FRACTION, SAMPLE_SEED)

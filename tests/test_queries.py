@@ -40,6 +40,8 @@ CASES = {
     "activity_count_by_city": (views.activity_count_by_city, views.ACTIVITY_COUNT_BY_CITY_SQL),
     "activity_count_by_city_type": (views.activity_count_by_city_type, views.ACTIVITY_COUNT_BY_CITY_TYPE_SQL),
     "purchases_by_city": (views.purchases_by_city, views.PURCHASES_BY_CITY_SQL),
+    "activity_count_by_readable_type": (views.activity_count_by_readable_type,
+                                        views.ACTIVITY_COUNT_BY_READABLE_TYPE_SQL),
     "top_purchased_products": (views.top_purchased_products, views.TOP_PURCHASED_PRODUCTS_SQL),
     "activity_reports_job": (views.activity_reports_job, views.ACTIVITY_REPORTS_JOB_SQL),
     "users_scan": (users.users_scan, users.USERS_SCAN_SQL),
