@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import licences, packing, quality, sharding, warc
+from cellar.llm import bpe, licences, near, nearest, packing, passages, quality, sharding, training_order, warc
 from cellar.sources.tables import table_path
 
 
@@ -42,3 +42,28 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back from them."""
     return warc.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def round_trip_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe.encode_and_decode(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector id, the five vectors with the highest inner product."""
+    return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words without passages of 50 words that earlier documents have."""
+    return passages.passage_report(_table(spark, folder, "documents"), size=50)
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every sequence of every document lies in the shuffled training files."""
+    return training_order.write_training_shards(_table(spark, folder, "documents"))

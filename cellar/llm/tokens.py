@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -137,9 +137,11 @@ def piece_table(path: str, encode_token: Callable[[str], bytes] | None = None) -
     return PieceTable(encode)
 
 
+def spaced_pieces(text: str) -> Iterator[str]:
+    """The text cut before every run of white space that follows something else."""
+    return iter(_SPACED.findall(text)) if len(text) < 1 << 18 else (m[0] for m in _SPACED.finditer(text))
+
+
 def spaced_ids(table: PieceTable, text: str | None) -> bytes:
     """Ids of a text under ``piece_table``; NULL has none."""
-    text = text or ""
-    if len(text) < 1 << 18:
-        return table.ids(_SPACED.findall(text))
-    return table.all_ids(m[0] for m in _SPACED.finditer(text))
+    return table.all_ids(spaced_pieces(text or ""))
