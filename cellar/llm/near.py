@@ -140,6 +140,12 @@ def _probable(pairs: DataFrame, signatures: DataFrame, threshold: float) -> Data
     return pairs.join(first, "a").join(second, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def _similar(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
+    """Whether two sets of distinct hashes have at least the threshold as Jaccard similarity."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return shared >= threshold * (len(left) + len(right) - shared) - 1e-9
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts have at least the threshold as Jaccard similarity of shingles."""
 
@@ -149,9 +155,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
             for i in range(batch.num_rows):
                 both = pa.concat_arrays([batch.column(2).slice(i, 1), batch.column(3).slice(i, 1)])
                 hashes, owner = shingles(Texts(both))
-                left, right = np.unique(hashes[owner == 0]), np.unique(hashes[owner == 1])
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                if shared >= threshold * (len(left) + len(right) - shared) - 1e-9:
+                if _similar(np.unique(hashes[owner == 0]), np.unique(hashes[owner == 1]), threshold):
                     keep.append(i)
             index = pa.array(keep, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(index), batch.column(1).take(index)], names=["a", "b"])
@@ -181,30 +185,50 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _across_classes(members: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """Probable pairs of band groups whose members (band, class, root) have different roots.
+def _across_classes(members: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Verified links in band groups whose members (place, band, class, root) have different roots.
 
     Groups are cut into blocks of about BLOCK members, every two of which meet
-    in a task of their own; pairs within one root are passed over.
+    in a task of their own.  A pair is looked at in the first band that it
+    shares, and only while nothing connects its roots yet; so a task returns
+    fewer links than it has members.
     """
     groups = members.groupBy("band").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
     mixed = staged(groups.filter("low < high").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "mixed")
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    placed = members.join(mixed, "band").withColumn("own", own).join(signatures.select("class", "signature"), "class")
+    placed = (members.join(mixed, "band").withColumn("own", own)
+              .join(signatures.select("class", "signature"), "class").join(texts, "class"))
     spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = spread.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                        "own", "class", "root", "signature")
+                        "own", "place", "class", "root", "signature", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = group["i"].iloc[0], group["j"].iloc[0]
+        i, j, place = (group[name].iloc[0] for name in ("i", "j", "place"))
         left, right = group[group["own"] == i], group[group["own"] == j]
-        found = []
-        if len(left) and len(right):
-            theirs, roots, ids = _signatures(right["signature"]), right["root"].to_numpy(), right["class"].to_numpy()
-            for node, root, own in zip(left["class"], left["root"], _signatures(left["signature"]), strict=True):
-                other = np.flatnonzero((roots != root) & (ids > node if i == j else ids != node))
-                keep = other[survivors(np.broadcast_to(own, (len(other), HASHES)), theirs[other], threshold)]
-                found += [(min(node, x), max(node, x)) for x in ids[keep].tolist()]
+        found: list[tuple[int, int]] = []
+        if not len(left) or not len(right):
+            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        sets: dict[int, np.ndarray] = {}
+
+        def shingle_set(node: int, text: str) -> np.ndarray:
+            if node not in sets:
+                sets[node] = np.unique(shingles(Texts(pa.array([text])))[0])
+            return sets[node]
+
+        theirs, ids = _signatures(right["signature"]), right["class"].to_numpy()
+        roots, their_texts = right["root"].to_numpy().copy(), right["text"].to_numpy()
+        own_roots = left["root"].to_numpy().copy()
+        for n, (node, signature, text) in enumerate(
+                zip(left["class"].tolist(), _signatures(left["signature"]), left["text"], strict=True)):
+            other = np.flatnonzero((roots != own_roots[n]) & (ids > node if i == j else ids != node))
+            other = other[survivors(np.broadcast_to(signature, (len(other), HASHES)), theirs[other], threshold)]
+            shared = (theirs[other] == signature).reshape(len(other), HASHES // BAND, BAND).all(axis=2)
+            for x in other[shared.argmax(axis=1) == place].tolist():
+                if roots[x] != own_roots[n] and _similar(
+                        shingle_set(node, text), shingle_set(int(ids[x]), their_texts[x]), threshold):
+                    found.append((min(node, int(ids[x])), max(node, int(ids[x]))))
+                    joined, kept = roots[x], own_roots[n]
+                    roots[roots == joined], own_roots[own_roots == joined] = kept, kept
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return met.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long").distinct()
@@ -232,11 +256,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     single = staged(
         named.join(classes, "set_key").filter(F.col("doc_id") == F.col("class")).dropDuplicates(["set_key"])
         .dropDuplicates(["class"]).select("class", "signature", "bands"), "representatives")
-    members = single.select("class", F.explode("bands").alias("band"))
+    members = single.select("class", F.posexplode("bands").alias("place", "band"))
     sizes = staged(members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "band-sizes")
     grouped = staged(members.join(sizes, "band"), "band-members")
     centrality = grouped.groupBy("class").agg(F.sum("size").alias("weight"))
-    weighed = staged(grouped.join(centrality, "class").select("band", "class", "weight"), "band-members")
+    weighed = staged(grouped.join(centrality, "class").select("place", "band", "class", "weight"), "band-members")
     centres = staged(weighed.groupBy("band").agg(F.max(F.struct("weight", (-F.col("class")).alias("id"))).alias("top"))
                      .select("band", (-F.col("top.id")).alias("centre")), "centres")
     pairs = (weighed.join(centres, "band").filter("class != centre")
@@ -249,9 +273,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     roots = components(links)
 
     rooted = weighed.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "band", "class", F.coalesce("root", "class").alias("root"))
-    across = staged(_across_classes(staged(rooted, "rooted"), single, threshold).join(probable, ["a", "b"], "left_anti"), "across")
-    more = staged(_verified(across, texts, threshold), "near-links")
+        "place", "band", "class", F.coalesce("root", "class").alias("root"))
+    more = staged(_across_classes(staged(rooted, "rooted"), single, texts, threshold), "near-links")
     if not more.isEmpty():
         links = links.unionAll(more)
         roots = components(links)
