@@ -16,7 +16,7 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-MAX_PIECES = 600_000
+MAX_PIECES = 400_000
 #: White space as Unicode defines it, which is what the tokenizers' patterns go by.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
