@@ -15,7 +15,7 @@ def normalized_op(op: Column) -> Column:
 
 def users_path_id(path: Column) -> Column:
     """The id of ``/users/<ASCII digits>`` when it fits BIGINT, else NULL."""
-    digits = F.regexp_extract(path, r"^/users/([0-9]+)$", 1)
+    digits = F.regexp_extract(path, r"^/users/([0-9]+)\z", 1)
     return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
@@ -23,7 +23,7 @@ def body_check(body: Column) -> dict[str, Column]:
     """Validate a JSON request body carrying ``name`` and ``age``.
 
     Rules, first failure wins:
-      malformed_json   not a JSON object (a NULL body too)
+      malformed_json   not one JSON object and nothing else (a NULL body too)
       missing_field    name or age absent or JSON null
       wrong_type_name  name not a JSON string (empty allowed)
       wrong_type_age   age not an integral JSON number or a JSON string of an
@@ -31,8 +31,14 @@ def body_check(body: Column) -> dict[str, Column]:
                        booleans fail
     Returns ``reason`` (NULL when valid), ``name`` and ``age`` columns.
     """
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows the first value.  Inside brackets and
+    # inside braces the body must be followed by the closing mark instead, and
+    # text that begins with either mark fails in the other.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
     name_v = F.try_variant_get(v, "$.name", "variant")
     age_v = F.try_variant_get(v, "$.age", "variant")
     missing = (
@@ -55,7 +61,7 @@ def body_check(body: Column) -> dict[str, Column]:
         integral_number & (age_double >= F.lit(INT_MIN)) & (age_double <= F.lit(INT_MAX)),
         F.try_variant_get(age_v, "$", "decimal(38,0)").cast("int"),
     )
-    digit_text = (age_type == F.lit("STRING")) & age_text.rlike(r"^-?[0-9]+$")
+    digit_text = (age_type == F.lit("STRING")) & age_text.rlike(r"^-?[0-9]+\z")
     text_value = F.when(digit_text, age_text.try_cast("int"))
     age_value = F.coalesce(number_value, text_value)
 

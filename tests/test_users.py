@@ -6,7 +6,9 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cellar.functions.requests import body_check, users_path_id
 from cellar.operators import users as U
 from cellar.operators.ordered import dense_positions, previous_in_order
 from tests.conftest import rows
@@ -198,3 +200,16 @@ def test_changes_match_the_model(spark, changes, base_ids):
     got = {r["seq"] // 10: (r["id"], r["outcome"]) for r in U.change_outcomes(base_df, changes_df).collect()}
     assert got == out
     assert rows(U.apply_changes(base_df, changes_df)) == sorted((i, n, a) for i, (n, a) in table.items())
+
+
+def test_only_one_whole_object_and_digits_are_accepted(spark):
+    """Bodies and paths with something after their end (made up for this test)."""
+    good = '{"name":"a","age":1}'
+    bodies = [good, f" {good}\n", good + "}", good + "}} junk", good + "] junk", good + good, f"{good},{good}", good + ",",
+              '{"name":"a","age":"24\\n"}', '{"name":"a","age":"24"}', f"[{good}]", "null", None]
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i INT, body STRING")
+    got = [r[0] for r in frame.select("i", body_check(F.col("body"))["reason"].alias("r")).orderBy("i").select("r").collect()]
+    bad = "malformed_json"
+    assert got == [None, None, bad, bad, bad, bad, bad, bad, "wrong_type_age", None, bad, bad, bad]
+    paths = spark.createDataFrame([("/users/12",), ("/users/12\n",), ("/users/",)], "path STRING")
+    assert [r[0] for r in paths.select(users_path_id(F.col("path"))).collect()] == [12, None, None]
