@@ -28,6 +28,18 @@ def attempt_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={int(epoch)}/attempt={uuid.uuid4().hex[:12]}"
 
 
+def appended(spark: SparkSession, root: str, schema: str, before: int) -> DataFrame | None:
+    """Rows that micro-batches below ``before`` wrote to their attempt folders, or None.
+
+    Only a missing folder means that there are none; any other failure to read is an error.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return None
+    rows = spark.read.schema(f"{schema}, epoch BIGINT, attempt STRING").parquet(root)
+    return rows.filter(f"epoch < {int(before)}").drop("epoch", "attempt")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

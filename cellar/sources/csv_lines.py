@@ -52,19 +52,24 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, '^"(.*)"\\z', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, '(?s)^"(.*)"\\z', 1), '""', '"')
     text = F.when(field.startswith('"'), inner).otherwise(field)
     return F.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Classify every landed line.
 
+    ``first_lines`` holds line 1 of every file concerned, where ``lines`` is only
+    a part of the files.
+
     Output: ``file_name, line_no, line, status, reason`` and the six record
     fields, where status is ``record``, ``skipped`` or ``rejected``.
     """
     cleaned = lines.withColumn("_text", clean_line(F.col("line"), F.col("line_no")))
-    headers = cleaned.filter(F.col("line_no") == 1).select(
+    firsts = lines if first_lines is None else first_lines
+    firsts = firsts.withColumn("_text", clean_line(F.col("line"), F.col("line_no")))
+    headers = firsts.filter(F.col("line_no") == 1).select(
         "file_name", (F.col("_text") == F.lit(HEADER)).alias("_has_header")
     )
     joined = cleaned.join(headers, "file_name", "left").withColumn(

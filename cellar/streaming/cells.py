@@ -24,7 +24,7 @@ from cellar.functions.cells import CELL_KEY
 from cellar.operators.cells import cell_events, family_rows, present_cells, put_rejects, valid_puts
 from cellar.operators.views import map_columns
 from cellar.plans.cell_batches import commit_state, merge_into_state, stored_state
-from cellar.plans.versioned import VersionedTable, attempt_path
+from cellar.plans.versioned import appended, attempt_path, VersionedTable
 
 PUT_COLUMNS = ["seq", "batch_id", "row_key", "family", "qualifier", "value", "client_ts"]
 COUNTS_SCHEMA = "activity_type STRING, activity_count BIGINT"
@@ -80,7 +80,8 @@ def cell_change_handler(spark: SparkSession, families: list[str], out_dir: str,
         state = merge_into_state(previous, events)
         if mapping is not None:
             state = state.checkpoint()
-            _commit_counts(spark, counts_table, epoch, previous, state, events, families, mapping)
+            if not counts_table.committed(epoch):  # it is, after a stop between the two commits
+                _commit_counts(spark, counts_table, epoch, previous, state, events, families, mapping)
         commit_state(spark, state_table, epoch, state, buckets, token)
 
     return handle
@@ -164,14 +165,10 @@ def hourly_event_handler(spark: SparkSession, families: list[str], out_dir: str
         )
         arrival = [r["batch_id"] for r in events.select("batch_id").distinct().collect()]
         fresh = events
-        if arrival:
-            try:
-                seen = spark.read.parquet(seen_root).filter(
-                    (F.col("epoch") < epoch) & F.col("batch_id").isin(arrival)
-                ).select("seq")
-                fresh = events.join(seen, "seq", "left_anti")
-            except Exception:  # nothing seen yet
-                fresh = events
+        seen = appended(spark, seen_root, "seq BIGINT, batch_id BIGINT", epoch)
+        if arrival and seen is not None:
+            counted = seen.filter(F.col("batch_id").isin(arrival)).select("seq")
+            fresh = events.join(counted, "seq", "left_anti")
         fresh = fresh.checkpoint()
         fresh.select("seq", "batch_id").write.partitionBy("batch_id").parquet(
             attempt_path(seen_root, epoch)

@@ -157,3 +157,12 @@ def test_csv_files_read_with_the_fixed_schema(spark, scratch):
         f.write("id,name,city,product,type,ts\nC3,a,b,c,d,e\n")
     with pytest.raises(Exception):
         L.read_activity_csv(spark, bad).collect()
+
+
+def test_quoted_fields_keep_every_character(spark):
+    """Line and paragraph separators inside quotes are text like any other."""
+    text = ['K1,"a\u2028b","c\u0085d",p,VIEW,"x, ""y"""', '"K\u20292",n,c,p,VIEW,t']
+    lines = spark.createDataFrame([("f", n, x) for n, x in enumerate([L.HEADER, *text], 1)],
+                                  "file_name STRING, line_no BIGINT, line STRING")
+    found = L.activity_records(lines).select("customer_id", "name", "city", "activity_timestamp")
+    assert rows(found) == [("K1", "a\u2028b", "c\u0085d", 'x, "y"'), ("K\u20292", "n", "c", "t")]

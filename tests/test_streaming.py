@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators import cells as C
 from cellar.operators import users as U
+from cellar.plans.csv_ingest import latest_cells_by_line
 from cellar.plans.versioned import VersionedTable
+from cellar.sources.csv_lines import HEADER, activity_records, records_to_cells
 from cellar.streaming import cells as S
+from cellar.streaming.csv import CSV_STATE_SCHEMA, csv_handler
 from cellar.streaming.sources import landed_files
 from cellar.streaming.users import request_handler, run_request_stream
 from tests.conftest import rows
-from tests.test_cells import DELETE_SCHEMA, FAMILIES, PUT_SCHEMA
+from tests.test_cells import DELETE_SCHEMA, FAMILIES, MAPPING, PUT_SCHEMA
 
 REQUESTS = "seq BIGINT, received_at TIMESTAMP_NTZ, method STRING, path STRING, body STRING"
 
@@ -105,3 +109,36 @@ def test_request_stream_matches_one_batch_replay(spark, scratch):
     # A replay of the first micro-batch leaves the table as it is.
     request_handler(spark, base, out)(reqs.filter("seq <= 3"), 0)
     assert rows(VersionedTable(spark, f"{out}/users").read("id BIGINT, name STRING, age INT")) == rows(table)
+
+
+def test_csv_files_may_arrive_in_pieces_without_their_header(spark, scratch):
+    schema = "file_name STRING, line_no BIGINT, line STRING"
+    lines = [("a", 1, HEADER), ("a", 2, "K1,n1,c1,p1,VIEW,t1"), ("a", 3, "K2,n2,c2,p2,CLICK,t2"), ("a", 4, "K1,,c3,,,"),
+             ("b", 1, "no header"), ("b", 2, "K9,n,c,p,VIEW,t")]
+    handle = csv_handler(spark, FAMILIES, f"{scratch}/out")
+    pieces = [lines[2:4], lines[5:], lines[:1], lines[1:2] + lines[4:5]]
+    for epoch, piece in enumerate(pieces):
+        handle(spark.createDataFrame(piece, schema), epoch)
+        handle(spark.createDataFrame(piece, schema), epoch)  # a replay changes nothing
+    state = VersionedTable(spark, f"{scratch}/out/state").read(CSV_STATE_SCHEMA)
+    want = latest_cells_by_line(records_to_cells(activity_records(spark.createDataFrame(lines, schema))))
+    columns = ["row_key", "family", "qualifier", "value"]
+    assert rows(state.select(columns)) == rows(want.select(columns)) and state.count() == 10
+
+
+def test_type_counts_survive_a_stop_between_the_two_commits(spark, scratch, monkeypatch):
+    puts = spark.createDataFrame(
+        [(1, 0, "K1", "activity", "type", "VIEW", None), (2, 0, "K2", "activity", "type", "VIEW", None)], PUT_SCHEMA)
+    batch = S.change_stream(puts, spark.createDataFrame([], DELETE_SCHEMA))
+    handle = S.cell_change_handler(spark, FAMILIES, f"{scratch}/out", MAPPING)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "commit_state", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            handle(batch, 0)
+    handle(batch, 0)
+    assert rows(S.current_type_counts(spark, f"{scratch}/out")) == [("VIEW", 2)]
+    assert S.current_cells(spark, f"{scratch}/out").count() == 2
