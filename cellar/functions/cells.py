@@ -7,26 +7,14 @@ from pyspark.sql import functions as F
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
-# A family table declares only a handful of families; more than this many
-# means the metadata table is wrong, so refuse rather than ship it to tasks.
-MAX_FAMILIES = 1000
-MAX_MAPPED_COLUMNS = 10000
-
 
 def declared_families(family_defs: DataFrame, table_name: str) -> list[str]:
     """Families that ``family_defs`` declares for ``table_name``, in a stable order.
 
-    This is table metadata, checked to be small before it reaches the driver.
+    Families are columns of the stored table, so this reads its schema.
     """
-    rows = (
-        family_defs.filter(F.col("table_name") == table_name)
-        .select("family")
-        .limit(MAX_FAMILIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_FAMILIES:
-        raise ValueError(f"{table_name} declares more than {MAX_FAMILIES} families")
-    return sorted({r["family"] for r in rows if r["family"] is not None})
+    rows = family_defs.filter(F.col("table_name") == table_name).select("family").distinct().collect()
+    return sorted(r["family"] for r in rows if r["family"] is not None)
 
 
 def put_reject_reason(families: list[str]) -> Column:

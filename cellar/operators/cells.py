@@ -154,13 +154,11 @@ def get_rows(rows: DataFrame, keys: DataFrame, families: list[str],
     """Cells of the rows named in ``keys`` (a frame with ``row_key``).
 
     ``only`` limits the families returned; a key whose row has no cell in
-    them gives nothing.  The key frame is de-duplicated and semi-joined, so
-    a large batch of keys shuffles once instead of being shipped to the driver.
+    them gives nothing.  The keys, which may repeat, are semi-joined, so a
+    large batch of them shuffles once instead of being shipped to the driver.
     """
     wanted = [f for f in (only or families) if f in families]
-    matched = rows.select("row_key", *wanted).join(
-        keys.select("row_key").dropDuplicates(), "row_key", "left_semi"
-    )
+    matched = rows.select("row_key", *wanted).join(keys.select("row_key"), "row_key", "left_semi")
     return rows_to_cells(matched, wanted)
 
 

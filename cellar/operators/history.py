@@ -23,8 +23,8 @@ from cellar.session import checkpoint_root
 
 def activity_events(puts: DataFrame, families: list[str]) -> DataFrame:
     """Every distinct valid put to ``activity:type``: one recorded activity each."""
-    return unique_valid_puts(puts, families).filter(
-        (F.col("family") == "activity") & (F.col("qualifier") == "type")
+    return unique_valid_puts(
+        puts.filter((F.col("family") == "activity") & (F.col("qualifier") == "type")), families
     )
 
 
@@ -62,8 +62,8 @@ def city_moves(puts: DataFrame, families: list[str]) -> DataFrame:
     same row key.  The previous put is found per seq range, so a row key with
     a huge history does not land in one task.
     """
-    cities = unique_valid_puts(puts, families).filter(
-        (F.col("family") == "profile") & (F.col("qualifier") == "city")
+    cities = unique_valid_puts(
+        puts.filter((F.col("family") == "profile") & (F.col("qualifier") == "city")), families
     ).select("row_key", "seq", "value")
     with_prev = previous_in_order(cities, ["row_key"], "seq", ["value"], span=seq_span(puts.select("seq")))
     moved = F.col("has_prev") & ~F.col("prev_value").eqNullSafe(F.col("value"))
@@ -131,10 +131,10 @@ def batch_state_summary(puts: DataFrame, deletes: DataFrame, families: list[str]
     row over at most one row per batch.
     """
     checkpoint_root(puts.sparkSession)
-    # Both the state changes and the put counts read the distinct puts, and
-    # both the cell and the row totals read the cell changes: each is
-    # checkpointed once instead of being recomputed per use.
-    valid = unique_valid_puts(puts, families).select(*CELL_KEY, "batch_id", "seq").checkpoint()
+    # A repeated delivery cannot change which event of a cell is the latest, so
+    # only the counts of puts and deletes look at distinct seqs.  The cell and
+    # the row totals both read the cell changes, which are checkpointed once.
+    valid = valid_puts(puts, families)
     family_ok = F.col("family").isin(families) if families else F.lit(False)
     events = valid.select(*CELL_KEY, "batch_id", "seq", F.lit(1).alias("present")).unionByName(
         deletes.filter(family_ok).select(*CELL_KEY, "batch_id", "seq", F.lit(0).alias("present"))
@@ -162,7 +162,8 @@ def batch_state_summary(puts: DataFrame, deletes: DataFrame, families: list[str]
     batches = puts.select("batch_id").union(deletes.select("batch_id")).distinct()
     cells_by_batch = cell_delta.groupBy("batch_id").agg(F.sum("delta").alias("cells_delta"))
     rows_by_batch = row_change.groupBy("batch_id").agg(F.sum("rows_delta").alias("rows_delta"))
-    puts_by_batch = valid.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("puts_applied"))
+    puts_by_batch = valid.select("batch_id", "seq").distinct().groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("long").alias("puts_applied"))
     deletes_by_batch = deletes.groupBy("batch_id").agg(
         F.countDistinct("seq").cast("long").alias("deletes_applied")
     )
@@ -193,8 +194,8 @@ def delete_effects(puts: DataFrame, deletes: DataFrame, families: list[str]) ->
     dels = deletes.dropDuplicates(["seq"]).select(
         *CELL_KEY, "seq", "batch_id", F.lit(False).alias("is_put"), F.lit(None).cast("string").alias("value")
     )
-    deleted_cells = deletes.select(*CELL_KEY).dropDuplicates()
-    valid = unique_valid_puts(puts, families).join(deleted_cells, CELL_KEY, "left_semi").select(
+    deleted_puts = puts.join(deletes.select(*CELL_KEY), CELL_KEY, "left_semi")
+    valid = unique_valid_puts(deleted_puts, families).select(
         *CELL_KEY, "seq", F.lit(None).cast("long").alias("batch_id"),
         F.lit(True).alias("is_put"), "value",
     )

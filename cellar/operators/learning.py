@@ -64,7 +64,11 @@ def _share_features(prefix: str, counts: dict[str, Column], total: Column) -> li
 
 def propensity_frames(history: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Training rows (history before each customer's last activity, labelled by it)
-    and scoring rows (the whole history), with the feature names."""
+    and scoring rows (the whole history), with the feature names.
+
+    Features count activities only.  The other cells that an activity writes
+    would tell the model about the very activity it is to predict.
+    """
     names = [_type_column(t) for t in ACTIVITY_TYPES] + ["n_other"]
     last_is = {n: (F.col("last_type") == (n[2:].upper() if n != "n_other" else "OTHER")).cast("long")
                for n in names}
@@ -72,20 +76,17 @@ def propensity_frames(history: DataFrame) -> tuple[DataFrame, DataFrame, list[st
     def features(before_last: bool) -> list[Column]:
         counts = {n: (F.col(n) - last_is[n]) if before_last else F.col(n) for n in names}
         total = (F.col("activities") - 1) if before_last else F.col("activities")
-        puts = (F.col("puts") - 1) if before_last else F.col("puts")
         return _share_features("share_", counts, total) + [
             F.log1p(total.cast("double")).alias("log_activities"),
-            F.log1p(puts.cast("double")).alias("log_puts"),
-            F.col("has_email").cast("double").alias("has_email"),
-            F.col("has_channel").cast("double").alias("has_channel"),
         ]
 
-    feature_names = [f"share_{n}" for n in names] + ["log_activities", "log_puts", "has_email", "has_channel"]
+    feature_names = [f"share_{n}" for n in names] + ["log_activities"]
     train = history.filter(F.col("activities") >= 2).select(
         "row_key", *features(True), (F.col("last_type") == PURCHASE).cast("double").alias("label")
     )
-    score = history.filter(F.col("activities") >= 1).select(
-        "row_key", "activities", (F.col(_type_column(PURCHASE)) / F.col("activities")).alias("purchase_share"),
+    shown = F.greatest(F.col("activities"), F.lit(1))
+    score = history.select(
+        "row_key", "activities", (F.col(_type_column(PURCHASE)) / shown).alias("purchase_share"),
         *features(False),
     )
     return train, score, feature_names
@@ -223,7 +224,7 @@ def segment_features(puts: DataFrame, families: list[str]) -> DataFrame:
 
 
 def segment_customers(features: DataFrame, k: int = 8, seed: int = 7, city_weight: float = 0.5,
-                      city_buckets: int = 256):
+                      city_buckets: int = 1 << 16):
     """K-means segments over standardised mix and frequency plus a weighted city indicator.
 
     The city enters as one of ``city_buckets`` hashed indicators, so the

@@ -29,9 +29,7 @@ QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def _cell_puts(puts: DataFrame, families: list[str], family: str, qualifier: str,
                unique: bool) -> DataFrame:
     pick = valid_puts if not unique else unique_valid_puts
-    return pick(puts, families).filter(
-        (F.col("family") == family) & (F.col("qualifier") == qualifier)
-    )
+    return pick(puts.filter((F.col("family") == family) & (F.col("qualifier") == qualifier)), families)
 
 
 def customers_per_value(puts: DataFrame, families: list[str], family: str, qualifier: str,

@@ -239,13 +239,15 @@ def apply_changes(base: DataFrame, changes: DataFrame, start_id: int | None = No
 # ---------------------------------------------------------------- single-kind changes
 
 
+def inserted_users(base: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
+    """Only the users that the insert changes add, with generated ids."""
+    start = last_id(base) if start_id is None else start_id
+    return _number_inserts(change_kinds(changes), start).select(F.col("new_id").alias("id"), "name", "age")
+
+
 def insert(base: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
     """Append the insert changes with generated ids; every base row stays."""
-    start = last_id(base) if start_id is None else start_id
-    inserted = _number_inserts(change_kinds(changes), start).select(
-        F.col("new_id").alias("id"), "name", "age"
-    )
-    return base.select(*USER_COLUMNS).unionByName(inserted)
+    return base.select(*USER_COLUMNS).unionByName(inserted_users(base, changes, start_id))
 
 
 def update(base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cellar.functions.cells import MAX_MAPPED_COLUMNS, cell_ref_column
+from cellar.functions.cells import cell_ref_column
 
 
 def view_mapping(column_mappings: DataFrame, view_name: str) -> list[tuple[str, str]]:
-    """``(column_name, cell_ref)`` pairs of a view in column order (metadata, size-checked)."""
+    """``(column_name, cell_ref)`` pairs of a view in column order: the schema of the view."""
     rows = (
         column_mappings.filter(F.col("view_name") == view_name)
         .select("col_pos", "column_name", "cell_ref")
-        .limit(MAX_MAPPED_COLUMNS + 1)
+        .distinct()
         .collect()
     )
-    if len(rows) > MAX_MAPPED_COLUMNS:
-        raise ValueError(f"view {view_name} maps more than {MAX_MAPPED_COLUMNS} columns")
     # Rows sharing a position are copies; keep one per position.
     by_pos = {}
     for r in rows:

@@ -102,7 +102,7 @@ FAMILY_SCAN_ORDERED_SQL = PRESENT_CELLS_SQL + " ORDER BY row_key, family, qualif
 
 
 def _delete_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "cell_deletes").select("row_key").dropDuplicates()
+    return read_table(spark, folder, "cell_deletes").select("row_key")
 
 
 def _rows_for_keys(spark: SparkSession, folder: str, keys: DataFrame, fams: list[str]) -> DataFrame:
@@ -111,9 +111,11 @@ def _rows_for_keys(spark: SparkSession, folder: str, keys: DataFrame, fams: list
     Both logs are semi-joined with the keys before the state is built, so
     the work grows with the rows asked for, not with the whole table; Spark
     broadcasts the key set or shuffles it according to its measured size.
+    The keys are not de-duplicated and the matches are dealt out by cell, so
+    that Spark can split the join of a row key with very many writes.
     """
-    puts = read_table(spark, folder, "cell_puts").join(keys, "row_key", "left_semi")
-    deletes = read_table(spark, folder, "cell_deletes").join(keys, "row_key", "left_semi")
+    puts = read_table(spark, folder, "cell_puts").join(keys, "row_key", "left_semi").repartition(*CELL_KEY)
+    deletes = read_table(spark, folder, "cell_deletes").join(keys, "row_key", "left_semi").repartition(*CELL_KEY)
     return C.family_rows(C.apply_events(puts, deletes, fams), fams)
 
 

@@ -47,9 +47,19 @@ FROM ({PRESENT_CELLS_SQL}) GROUP BY row_key
 
 
 def family_table_describe(spark: SparkSession, folder: str) -> DataFrame:
-    """The families of the stored ``customer_activity`` table, read from the catalog."""
-    if not spark.catalog.tableExists(f"{ACTIVITY_DB}.{ACTIVITY_TABLE}"):
-        family_table_create(spark, folder)
+    """The families of the table ``customer_activity``, read from the catalog.
+
+    Where the catalog has no such table, or one with other families than
+    ``folder`` declares, the table is first defined anew, without rows.
+    """
+    fams = families(spark, folder)
+    if spark.catalog.tableExists(f"{ACTIVITY_DB}.{ACTIVITY_TABLE}"):
+        found = table_families(spark, ACTIVITY_DB, ACTIVITY_TABLE)
+        if sorted(r["family"] for r in found.collect()) == fams:
+            return found
+    columns = ", ".join(["row_key STRING", *[f"`{f}` MAP<STRING, STRING>" for f in fams]])
+    create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, spark.createDataFrame([], columns),
+                        new_run_dir(spark, "family_table_describe"))
     return table_families(spark, ACTIVITY_DB, ACTIVITY_TABLE)
 
 

@@ -67,7 +67,3 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can touch a local folder."""
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

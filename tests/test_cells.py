@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from cellar.functions.cells import declared_families
 from cellar.operators import cells as C
 from cellar.operators import views as V
 from tests.conftest import rows
@@ -24,13 +25,15 @@ MAPPING = [
     ("activity_timestamp", "activity:timestamp"),
 ]
 
-# Five customers, one activity each (names, cities and products are made up).
+# Seven made-up customers with one activity each.
 GOLDEN = [
-    ("C001", "Alder", "Oslo", "Kettle", "PURCHASE", "2026-08-20 10:15:00"),
-    ("C002", "Birch", "Lima", "Desk lamp", "VIEW", "2026-08-20 10:20:00"),
-    ("C003", "Cedar", "Accra", "Backpack", "CLICK", "2026-08-20 10:25:00"),
-    ("C004", "Dogwood", "Hanoi", "Tent", "PURCHASE", "2026-08-20 10:30:00"),
-    ("C005", "Elm", "Perth", "Bicycle", "VIEW", "2026-08-20 10:35:00"),
+    ("R-11", "Maple", "Turin", "Lantern", "VIEW", "2026-08-20 09:58:30"),
+    ("R-12", "Willow", "Quito", "Rain coat", "PURCHASE", "2026-08-20 10:20:00"),
+    ("R-15", "Aspen", "Cork", "Notebook", "ADD_TO_CART", "2026-08-21 07:05:10"),
+    ("R-17", "Poplar", "Osaka", "Violin", "VIEW", "2026-08-19 23:41:00"),
+    ("R-20", "Rowan", "Tunis", "Teapot", "RETURN", "2026-08-22 12:00:45"),
+    ("R-23", "Linden", "Malmo", "Skis", "PURCHASE", "2026-08-20 10:19:59"),
+    ("R-31", "Juniper", "Porto", "Compass", "CLICK", "2026-08-23 18:30:00"),
 ]
 CELLS = [("profile", "name"), ("profile", "city"), ("activity", "product"),
          ("activity", "type"), ("activity", "timestamp")]
@@ -47,7 +50,7 @@ def golden_puts(spark):
 
 def golden_deletes(spark):
     return spark.createDataFrame(
-        [(100 + i, 1, "C005", "activity", q, ) for i, q in enumerate(["product", "type", "timestamp"])],
+        [(100 + i, 1, "R-20", "activity", q, ) for i, q in enumerate(["product", "type", "timestamp"])],
         DELETE_SCHEMA,
     )
 
@@ -71,34 +74,34 @@ def keys(df, column="row_key"):
 
 
 def test_scan_counts(before, after):
-    assert C.rows_to_cells(before, FAMILIES).count() == 25
-    assert C.rows_to_cells(after, FAMILIES).count() == 22
-    assert before.count() == after.count() == 5
+    assert C.rows_to_cells(before, FAMILIES).count() == 35
+    assert C.rows_to_cells(after, FAMILIES).count() == 32
+    assert before.count() == after.count() == 7
 
 
 def test_gets(spark, after):
-    one = spark.createDataFrame([("C001",)], "row_key STRING")
-    five = spark.createDataFrame([("C005",)], "row_key STRING")
+    one = spark.createDataFrame([("R-11",)], "row_key STRING")
+    deleted = spark.createDataFrame([("R-20",)], "row_key STRING")
     assert C.get_rows(after, one, FAMILIES).count() == 5
     assert C.get_rows(after, one, FAMILIES, ["profile"]).count() == 2
     assert C.get_rows(after, one, FAMILIES, ["activity"]).count() == 3
-    assert C.get_rows(after, five, FAMILIES).count() == 2
-    assert C.get_rows(after, five, FAMILIES, ["activity"]).count() == 0
+    assert C.get_rows(after, deleted, FAMILIES).count() == 2
+    assert C.get_rows(after, deleted, FAMILIES, ["activity"]).count() == 0
     missing = spark.createDataFrame([("C999",)], "row_key STRING")
     assert C.get_rows(after, missing, FAMILIES).count() == 0
 
 
 def test_value_filters_keep_rows_without_the_cell(before, after):
     purchase = lambda t, **kw: keys(C.filter_rows_by_cell(t, "activity", "type", "=", "PURCHASE", **kw))
-    assert purchase(before) == ["C001", "C004"]
-    assert purchase(after) == ["C001", "C004", "C005"]
-    assert purchase(after, keep_missing=False) == ["C001", "C004"]
+    assert purchase(before) == ["R-12", "R-23"]
+    assert purchase(after) == ["R-12", "R-20", "R-23"]
+    assert purchase(after, keep_missing=False) == ["R-12", "R-23"]
     view = lambda t: keys(C.filter_rows_by_cell(t, "activity", "type", "=", "VIEW"))
-    assert view(before) == ["C002", "C005"]
-    assert view(after) == ["C002", "C005"]
+    assert view(before) == ["R-11", "R-17"]
+    assert view(after) == ["R-11", "R-17", "R-20"]
     since = lambda t: keys(C.filter_rows_by_cell(t, "activity", "timestamp", ">=", "2026-08-20 10:20:00"))
-    assert since(before) == ["C002", "C003", "C004", "C005"]
-    assert since(after) == ["C002", "C003", "C004", "C005"]
+    assert since(before) == ["R-12", "R-15", "R-20", "R-31"]
+    assert since(after) == ["R-12", "R-15", "R-20", "R-31"]
 
 
 def test_filtered_rows_are_whole(after):
@@ -108,18 +111,19 @@ def test_filtered_rows_are_whole(after):
 
 def test_view_and_reports(before, after):
     view = V.map_columns(after, MAPPING, FAMILIES)
-    assert view.count() == 5
-    c005 = view.filter("customer_id = 'C005'").first()
-    assert (c005["name"], c005["product"], c005["activity_type"], c005["activity_timestamp"]) == (
-        "Elm", None, None, None)
+    assert view.count() == 7
+    row = view.filter("customer_id = 'R-20'").first()
+    assert (row["name"], row["product"], row["activity_type"], row["activity_timestamp"]) == (
+        "Rowan", None, None, None)
     assert rows(V.count_by(view, "activity_type")) == [
-        ("CLICK", 1), ("PURCHASE", 2), ("VIEW", 1), (None, 1)]
+        ("ADD_TO_CART", 1), ("CLICK", 1), ("PURCHASE", 2), ("VIEW", 2), (None, 1)]
     before_view = V.map_columns(before, MAPPING, FAMILIES)
-    assert rows(V.count_by(before_view, "activity_type")) == [("CLICK", 1), ("PURCHASE", 2), ("VIEW", 2)]
-    assert sorted(r[1] for r in V.count_by(view, "city").collect()) == [1] * 5
-    assert keys(V.purchasers(view), "customer_id") == ["C001", "C004"]
+    assert rows(V.count_by(before_view, "activity_type")) == [
+        ("ADD_TO_CART", 1), ("CLICK", 1), ("PURCHASE", 2), ("RETURN", 1), ("VIEW", 2)]
+    assert sorted(r[1] for r in V.count_by(view, "city").collect()) == [1] * 7
+    assert keys(V.purchasers(view), "customer_id") == ["R-12", "R-23"]
     pairs = V.product_activity(view)
-    assert pairs.count() == 5 and pairs.filter("product IS NULL AND activity_type IS NULL").count() == 1
+    assert pairs.count() == 7 and pairs.filter("product IS NULL AND activity_type IS NULL").count() == 1
 
 
 def test_highest_seq_wins_whatever_the_time(spark):
@@ -135,15 +139,15 @@ def test_highest_seq_wins_whatever_the_time(spark):
 
 def test_put_touches_only_its_cell_and_keeps_empty_string(spark):
     puts = golden_puts(spark).unionByName(spark.createDataFrame(
-        [(50, 1, "C001", "profile", "city", "", None), (51, 1, "C001", "profile", "email", "a@b", None)],
+        [(50, 1, "R-11", "profile", "city", "", None), (51, 1, "R-11", "profile", "email", "a@b", None)],
         PUT_SCHEMA))
     cells = C.apply_puts(puts, FAMILIES)
-    c001 = {(r["family"], r["qualifier"]): r["value"] for r in cells.filter("row_key = 'C001'").collect()}
-    assert c001[("profile", "city")] == "" and c001[("profile", "email")] == "a@b"
-    assert c001[("profile", "name")] == "Alder" and len(c001) == 6
+    own = {(r["family"], r["qualifier"]): r["value"] for r in cells.filter("row_key = 'R-11'").collect()}
+    assert own[("profile", "city")] == "" and own[("profile", "email")] == "a@b"
+    assert own[("profile", "name")] == "Maple" and len(own) == 6
     view = V.map_columns(C.family_rows(cells, FAMILIES), MAPPING, FAMILIES)
     assert view.columns == [name for name, _ in MAPPING]
-    assert view.filter("customer_id = 'C001'").first()["city"] == ""
+    assert view.filter("customer_id = 'R-11'").first()["city"] == ""
 
 
 def test_invalid_puts_are_rejected_with_reason(spark):
@@ -160,9 +164,9 @@ def test_invalid_puts_are_rejected_with_reason(spark):
 
 def test_delete_absent_cell_and_row_is_a_no_op(spark):
     deletes = spark.createDataFrame(
-        [(90, 1, "C001", "activity", "nickname"), (91, 1, "C999", "profile", "name"),
-         (92, 1, "C001", "ACTIVITY", "type")], DELETE_SCHEMA)
-    assert C.apply_events(golden_puts(spark), deletes, FAMILIES).count() == 25
+        [(90, 1, "R-11", "activity", "nickname"), (91, 1, "C999", "profile", "name"),
+         (92, 1, "R-11", "ACTIVITY", "type")], DELETE_SCHEMA)
+    assert C.apply_events(golden_puts(spark), deletes, FAMILIES).count() == 35
 
 
 def test_row_disappears_then_returns(spark):
@@ -194,12 +198,12 @@ def test_empty_inputs_keep_the_schema(spark):
 
 
 def test_purge_keeps_profile_cells(after):
-    purged, removed = C.purge_family_before(after, "activity", "timestamp", "2026-08-20 10:25:00", FAMILIES)
-    assert rows(removed.select("row_key").distinct()) == [("C001",), ("C002",)]
+    purged, removed = C.purge_family_before(after, "activity", "timestamp", "2026-08-20 10:00:00", FAMILIES)
+    assert rows(removed.select("row_key").distinct()) == [("R-11",), ("R-17",)]
     assert removed.count() == 6
     kept = C.rows_to_cells(purged, FAMILIES)
-    assert kept.count() == 22 - 6
-    assert kept.filter("row_key = 'C001' AND family = 'profile'").count() == 2
+    assert kept.count() == 32 - 6
+    assert kept.filter("row_key = 'R-11' AND family = 'profile'").count() == 2
 
 
 # ---------------------------------------------------------------- batch splits
@@ -279,16 +283,25 @@ def test_batch_change_feed(spark):
     from cellar.operators.history import batch_cell_changes
 
     puts = golden_puts(spark).unionByName(spark.createDataFrame(
-        [(60, 1, "C001", "profile", "city", "Bergen", None), (61, 1, "C002", "profile", "city", "Lima", None),
-         (200, 2, "C005", "activity", "type", "CLICK", None)], PUT_SCHEMA))
+        [(60, 1, "R-11", "profile", "city", "Bergen", None), (61, 1, "R-12", "profile", "city", "Quito", None),
+         (200, 2, "R-20", "activity", "type", "CLICK", None)], PUT_SCHEMA))
     feed = batch_cell_changes(puts, golden_deletes(spark), FAMILIES)
     by_batch = {b: sorted((r["row_key"], r["qualifier"], r["change"], r["old_value"], r["new_value"])
                           for r in feed.filter(f"batch_id = {b}").collect()) for b in (0, 1, 2)}
-    assert len(by_batch[0]) == 25 and {c[2] for c in by_batch[0]} == {"added"}
+    assert len(by_batch[0]) == 35 and {c[2] for c in by_batch[0]} == {"added"}
     assert by_batch[1] == [
-        ("C001", "city", "changed", "Oslo", "Bergen"),
-        ("C005", "product", "removed", "Bicycle", None),
-        ("C005", "timestamp", "removed", "2026-08-20 10:35:00", None),
-        ("C005", "type", "removed", "VIEW", None),
+        ("R-11", "city", "changed", "Turin", "Bergen"),
+        ("R-20", "product", "removed", "Teapot", None),
+        ("R-20", "timestamp", "removed", "2026-08-22 12:00:45", None),
+        ("R-20", "type", "removed", "RETURN", None),
     ]
-    assert by_batch[2] == [("C005", "type", "added", None, "CLICK")]
+    assert by_batch[2] == [("R-20", "type", "added", None, "CLICK")]
+
+
+def test_any_number_of_families_can_be_declared(spark):
+    names = [f"f{i:04d}" for i in range(1001)]
+    defs = spark.createDataFrame([("t", n) for n in names] * 2 + [("other", "x")], "table_name STRING, family STRING")
+    found = declared_families(defs, "t")
+    assert found == names
+    puts = spark.createDataFrame([(1, 0, "K", "f1000", "q", "v", None)], PUT_SCHEMA)
+    assert rows(C.apply_puts(puts, found)) == [("K", "f1000", "q", "v")]
