@@ -45,7 +45,7 @@ def test_propensity_beats_the_base_rate_on_held_out_customers(spark, folder):
     assert log_loss(lambda p: p) <= log_loss(lambda p: base) + 0.01
     probs = [r["purchase_probability"] for r in scores.collect()]
     assert all(0.0 < p < 1.0 for p in probs)
-    assert scores.count() == history.filter("activities >= 1").count()
+    assert scores.count() == history.count()
 
 
 def test_imputation_is_no_worse_than_the_majority_type(spark, folder):
@@ -108,3 +108,23 @@ def test_segment_features_by_brute_force(spark):
     assert (r["city"], r["puts"], r["activities"], r["active_days"]) == ("lima", 4, 2, 2)
     assert r["share_n_view"] == 0.5 and r["share_n_purchase"] == 0.5
     assert r["writes_per_active_day"] == 2.0
+
+
+def test_propensity_learns_a_planted_signal(spark):
+    """Made-up customers who either always or never buy; a constant model would rank them alike."""
+    puts, seq = [], 0
+    for i in range(200):
+        for n in range(6):
+            seq += 1
+            kind = "PURCHASE" if i % 2 and (i + n) % 7 else "VIEW"
+            puts.append((seq, 0, f"K{i}", "activity", "type", kind, None))
+    puts.append((seq + 1, 0, "K-new", "profile", "name", "n", None))
+    frame = spark.createDataFrame(puts, "seq BIGINT, batch_id BIGINT, row_key STRING, family STRING, "
+                                        "qualifier STRING, value STRING, client_ts TIMESTAMP_NTZ")
+    history = M.type_history(frame, ["activity", "profile"]).cache()
+    scores, *_ = M.purchase_propensity(history, train_filter=~_held_out("row_key"))
+    held = {r["row_key"]: r["purchase_probability"] for r in scores.collect()}
+    assert len(held) == 201
+    buyers = [p for k, p in held.items() if k != "K-new" and int(k[1:]) % 2]
+    others = [p for k, p in held.items() if k != "K-new" and not int(k[1:]) % 2]
+    assert min(buyers) > 0.5 > max(others)

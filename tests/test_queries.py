@@ -117,3 +117,14 @@ def test_query_matches_sql(spark, folder, con, name):
         assert got == want
     else:
         assert sorted(got, key=_sort_key) == sorted(want, key=_sort_key)
+
+
+def test_described_families_follow_the_folder(spark, small, scratch):
+    from cellar.queries import views
+
+    spark.createDataFrame([("customer_activity", f) for f in ("activity", "notes", "profile")],
+                          "table_name STRING, family STRING").write.parquet(f"{scratch}/family_defs.parquet")
+    described = lambda folder: {r["family"] for r in views.family_table_describe(spark, folder).collect()}
+    assert described(small) == {"activity", "profile"}
+    assert described(scratch) == {"activity", "notes", "profile"}
+    assert described(small) == {"activity", "profile"}
