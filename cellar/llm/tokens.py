@@ -16,7 +16,8 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-MAX_PIECES = 400_000
+MAX_PIECES = 600_000
+MAX_WORDS = 300_000
 #: White space as Unicode defines it, which is what the tokenizers' patterns go by.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -93,7 +94,7 @@ def word_table(path: str) -> PieceTable:
     """Table for a lower-case tokenizer that drops white space; its pieces are words in UTF-8."""
     tokenizer = load_tokenizer(path)
     model = tokenizer.model
-    tokens = PieceTable(lambda token: _as_bytes([t.id for t in model.tokenize(as_letters(token))]))
+    tokens = PieceTable(lambda token: _as_bytes([t.id for t in model.tokenize(as_letters(token))]), MAX_WORDS)
 
     def encode(word: bytes) -> bytes:
         text = word.decode()
@@ -101,7 +102,7 @@ def word_table(path: str) -> PieceTable:
             return tokens.ids(_WORD_TOKENS.findall(text.lower()))
         return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    return PieceTable(encode)
+    return PieceTable(encode, MAX_WORDS)
 
 
 def word_ids(table: PieceTable, text: str | None) -> bytes:
@@ -144,4 +145,5 @@ def spaced_pieces(text: str) -> Iterator[str]:
 
 def spaced_ids(table: PieceTable, text: str | None) -> bytes:
     """Ids of a text under ``piece_table``; NULL has none."""
-    return table.all_ids(spaced_pieces(text or ""))
+    text = text or ""
+    return table.ids(_SPACED.findall(text)) if len(text) < 1 << 18 else table.all_ids(spaced_pieces(text))
