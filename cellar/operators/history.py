@@ -10,17 +10,23 @@ Counting queries treat a repeated delivery (rows sharing a seq) once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellar.functions.cells import CELL_KEY
 from cellar.operators.cells import unique_valid_puts, valid_puts
-from cellar.operators.ordered import previous_in_order, seq_span
+from cellar.operators.ordered import last_known, previous_in_order, seq_span
 from cellar.operators.views import top_counts
 from cellar.session import checkpoint_root
 
 
+# What an activity is shown with: cells of the same row as they stood at that moment.
+CONTEXT_CELLS = {"product": ("activity", "product"), "name": ("profile", "name"), "city": ("profile", "city")}
+
+
 def activity_events(puts: DataFrame, families: list[str]) -> DataFrame:
     """Every distinct valid put to ``activity:type``: one recorded activity each."""
     return unique_valid_puts(
@@ -75,6 +81,55 @@ def city_moves(puts: DataFrame, families: list[str]) -> DataFrame:
     return summary.filter(F.col("moves") > 0)
 
 
+def _is_cell(family: str, qualifier: str) -> Column:
+    return (F.col("family") == family) & (F.col("qualifier") == qualifier)
+
+
+def activity_history(puts: DataFrame, deletes: DataFrame, families: list[str]) -> DataFrame:
+    """Every recorded activity with the product, name and city of its customer at that moment.
+
+    Output: ``seq, customer_id, activity_type, product, name, city, client_ts``.
+    Later puts and deletes never change a row.  The latest value of each cell is
+    carried forward per seq range, so a customer with a huge history is spread.
+    """
+    activity = _is_cell("activity", "type")
+    context = reduce(lambda a, b: a | b, [_is_cell(*cell) for cell in CONTEXT_CELLS.values()])
+    columns = ["row_key", "family", "qualifier", "seq", "value", "client_ts"]
+    removed = deletes.filter(context & F.col("row_key").isNotNull()).dropDuplicates(["seq"]).select(
+        *columns[:4], F.lit(None).cast("string").alias("value"),
+        F.lit(None).cast(puts.schema["client_ts"].dataType).alias("client_ts"))
+    events = unique_valid_puts(puts.filter(activity | context), families).select(*columns).unionByName(removed)
+    # A delete is a struct holding NULL: known to be absent, unlike a cell not named by the event.
+    cells = events.select(
+        "row_key", "seq", "value", "client_ts", activity.alias("is_activity"),
+        *[F.when(_is_cell(*cell), F.struct("value")).alias(name) for name, cell in CONTEXT_CELLS.items()])
+    span = seq_span(puts.select("seq"), deletes.select("seq"))
+    known = last_known(cells, ["row_key"], "seq", list(CONTEXT_CELLS), span=span)
+    return known.filter("is_activity").select(
+        "seq", F.col("row_key").alias("customer_id"), F.col("value").alias("activity_type"),
+        *[F.col(f"last_{name}.value").alias(name) for name in CONTEXT_CELLS], "client_ts")
+
+
+def product_funnel(history: DataFrame) -> DataFrame:
+    """Per product: customers who viewed it, of those who then clicked it, of those who then bought it.
+
+    ``history`` is what :func:`activity_history` returns; steps follow each other by seq.
+    """
+    checkpoint_root(history.sparkSession)
+    kind, pair = F.col("activity_type"), ["product", "customer_id"]
+    steps = history.filter(F.col("product").isNotNull() & kind.isin("VIEW", "CLICK", "PURCHASE")).select(
+        *pair, "seq", "activity_type")
+    span = seq_span(steps)
+    viewed = last_known(steps.withColumn("view", F.when(kind == "VIEW", True)), pair, "seq", ["view"], span=span)
+    viewed = viewed.filter("last_view").select(*pair, "seq", "activity_type").checkpoint()
+    clicked = last_known(viewed.withColumn("click", F.when(kind == "CLICK", True)), pair, "seq", ["click"], span=span)
+    customers = clicked.groupBy(*pair).agg(
+        F.max(kind == "CLICK").alias("clicked"),
+        F.max((kind == "PURCHASE") & F.col("last_click").isNotNull()).alias("bought"))
+    return customers.groupBy("product").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if("clicked").alias("clickers"), F.count_if("bought").alias("buyers"))
+
+
 def top_writers(puts: DataFrame, families: list[str], k: int = 20) -> DataFrame:
     counts = unique_valid_puts(puts, families).groupBy("row_key").agg(
         F.count(F.lit(1)).cast("long").alias("puts")

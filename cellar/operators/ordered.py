@@ -19,6 +19,26 @@ from cellar.session import checkpoint_root
 DEFAULT_BUCKETS = 4096
 
 
+def hot_values(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """The values of ``key`` that more than ``share`` of the rows have: fewer than 1 / share."""
+    least = df.count() * share
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[key] for r in counts.filter(F.col("n") > least).select(key).collect()]
+
+
+def join_unique(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:
+    """Left join with a ``table`` that has one row per ``key``, however many ``rows`` share one.
+
+    The rows of the ``hot`` values (see :func:`hot_values`) stay where they are:
+    the few rows of ``table`` that they need are broadcast.
+    """
+    if not hot:
+        return rows.join(table, key, "left")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    rest = rows.filter(~is_hot).join(table, key, "left")
+    return rest.unionByName(rows.filter(is_hot).join(F.broadcast(table.filter(is_hot)), key, "left"))
+
+
 def seq_span(*frames: DataFrame, order: str = "seq") -> tuple[int | None, int | None]:
     """Smallest and largest ``order`` over ``frames``: one scan of that column each."""
     lows, highs = [], []
@@ -76,6 +96,27 @@ def previous_in_order(df: DataFrame, keys: list[str], order: str, columns: list[
     return out
 
 
+def last_known(df: DataFrame, keys: list[str], order: str, columns: list[str], prefix: str = "last_",
+               buckets: int = DEFAULT_BUCKETS, span: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """Add ``last_<c>`` for each column: its latest non-NULL value of the same key,
+    up to and including the row, in ``order``.
+
+    Split into ranges like :func:`previous_in_order`, so that no key has a task of its own.
+    """
+    work = _bucketed(df, order, buckets, span)
+    part = keys + ["_bucket"]
+    up_to = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = work.select("*", *[F.last(c, ignorenulls=True).over(up_to).alias(f"_in_{c}") for c in columns])
+
+    ends = work.groupBy(*part).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in columns])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ends.select(*part, *[
+        F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in columns])
+    return inside.join(earlier, part, "left").select(
+        *df.columns, *[F.coalesce(f"_in_{c}", f"_before_{c}").alias(f"{prefix}{c}") for c in columns])
+
+
 def dense_positions(df: DataFrame, order: str, start: int, out: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` (unique) and add ``start``.

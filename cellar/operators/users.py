@@ -12,19 +12,18 @@ per-id state machine, which this module evaluates in bulk:
   previous effective event of the id, found with a skew-safe ordered lag.
 
 Hot ids (one id may receive a large share of all changes) are handled by
-partial aggregation and by the split-key ordered helpers, never by a window
-over a whole id.
+partial aggregation, by the split-key ordered helpers and by joins that leave
+their rows in place, so no task ever holds all changes of one id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.requests import body_check, normalized_op, users_path_id
-from cellar.operators.ordered import dense_positions, previous_in_order
+from cellar.operators.ordered import dense_positions, hot_values, join_unique, previous_in_order, seq_span
+from cellar.session import checkpoint_root
 
 USER_COLUMNS = ["id", "name", "age"]
 CHANGE_SCHEMA = "seq BIGINT, op STRING, id BIGINT, name STRING, age INT"
@@ -131,13 +130,17 @@ def _number_inserts(kinds: DataFrame, start_id: int) -> DataFrame:
     return dense_positions(inserts, "seq", start_id + 1, out="new_id")
 
 
-def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
-                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int) -> dict[str, DataFrame]:
     """Run the ordered changes over ``base``.
 
-    ``materialize`` (for example a function calling ``checkpoint()``) is applied to the
-    frames that several results share (numbered inserts, id lifetimes, value
-    events), so a job writing more than one result computes them once.
+    The frames that several results share (numbered inserts, id lifetimes, value
+    events) are checkpointed, so they are computed once.
 
     ``kinds`` has ``seq, kind, id, name, age`` with kind in insert, update,
     delete, get, list or rejected.  Returns frames:
@@ -145,10 +148,12 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
     * ``outcomes``: ``seq, kind, id, outcome`` (id: the new id of an insert,
       else the change's id);
     * ``table``: the users live after the last change;
-    * ``inserted``: ``id, name, age`` of every insert.
+    * ``inserted``: ``id, name, age`` of every insert;
+    * ``begins``: ``id, seq, name, age`` of every state that a user ever had, from
+      the seq that began it (for a base row, one below the first change);
+    * ``ends``: ``id, end_seq`` of the users that a change deleted.
     """
-    keep = materialize or (lambda df: df)
-    inserts = keep(_number_inserts(kinds, start_id))
+    inserts = checkpointed(_number_inserts(kinds, start_id))
     bounds = kinds.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     base_seq = (int(bounds["lo"]) - 1) if bounds["lo"] is not None else 0
     span = (base_seq, int(bounds["hi"]) if bounds["hi"] is not None else base_seq)
@@ -160,8 +165,9 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
     )
 
     targeted = kinds.filter(F.col("kind").isin("update", "delete", "get"))
-    with_create = targeted.join(creations.select("id", "create_seq"), "id", "left")
-    ends = (
+    hot = hot_values(targeted, "id")
+    with_create = join_unique(targeted, creations.select("id", "create_seq"), "id", hot)
+    ends = checkpointed(
         with_create.filter(
             (F.col("kind") == "delete") & F.col("create_seq").isNotNull()
             & (F.col("seq") > F.col("create_seq"))
@@ -169,13 +175,13 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
         .groupBy("id")
         .agg(F.min("seq").alias("end_seq"))
     )
-    life = with_create.join(ends, "id", "left")
+    life = join_unique(with_create, ends, "id", hot)
     live = (
         F.col("create_seq").isNotNull()
         & (F.col("seq") > F.col("create_seq"))
         & (F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq")))
     )
-    life = keep(life.withColumn("live", live))
+    life = checkpointed(life.withColumn("live", live))
 
     live_updates = life.filter((F.col("kind") == "update") & F.col("live")).select(
         "id", "seq", "name", "age", F.lit(True).alias("is_update")
@@ -183,15 +189,13 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
     value_events = creations.select(
         "id", F.col("create_seq").alias("seq"), "name", "age", F.lit(False).alias("is_update")
     ).unionByName(live_updates)
-    value_events = keep(value_events)
+    value_events = checkpointed(value_events)
     with_prev = previous_in_order(value_events, ["id"], "seq", ["name", "age"], span=span)
+    repeats = F.col("prev_name").eqNullSafe(F.col("name")) & F.col("prev_age").eqNullSafe(F.col("age"))
     update_outcomes = with_prev.filter(F.col("is_update")).select(
-        "seq",
-        F.when(
-            F.col("prev_name").eqNullSafe(F.col("name")) & F.col("prev_age").eqNullSafe(F.col("age")),
-            F.lit("unchanged"),
-        ).otherwise(F.lit("updated")).alias("outcome"),
+        "seq", F.when(repeats, F.lit("unchanged")).otherwise(F.lit("updated")).alias("outcome")
     )
+    begins = with_prev.filter(~(F.col("is_update") & repeats)).select("id", "seq", "name", "age")
 
     targeted_outcomes = life.join(update_outcomes, "seq", "left").select(
         "seq",
@@ -218,14 +222,14 @@ def evaluate_changes(base: DataFrame, kinds: DataFrame, start_id: int,
     table = latest.join(ended, "id", "left_anti").select("id", "w.name", "w.age")
 
     inserted = inserts.select(F.col("new_id").alias("id"), "name", "age")
-    return {"outcomes": outcomes, "table": table, "inserted": inserted}
+    return {"outcomes": outcomes, "table": table, "inserted": inserted, "begins": begins, "ends": ends}
 
 
 def change_outcomes(base: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
     """Label each distinct change ``created``, ``updated``, ``unchanged``,
     ``deleted``, ``not_found`` or ``rejected``: ``seq, op, id, outcome``."""
     start = last_id(base) if start_id is None else start_id
-    kinds = change_kinds(changes)
+    kinds = checkpointed(change_kinds(changes))
     result = evaluate_changes(base, kinds, start)["outcomes"]
     return result.join(kinds.select("seq", "op"), "seq").select("seq", "op", "id", "outcome")
 
@@ -233,7 +237,27 @@ def change_outcomes(base: DataFrame, changes: DataFrame, start_id: int | None =
 def apply_changes(base: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
     """The users table after every change in seq order."""
     start = last_id(base) if start_id is None else start_id
-    return evaluate_changes(base, change_kinds(changes), start)["table"]
+    return evaluate_changes(base, checkpointed(change_kinds(changes)), start)["table"]
+
+
+def user_versions(base: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
+    """Every state that each user ever had: ``id, name, age, valid_from, valid_to``.
+
+    A version lasts from the seq of the change that began it (NULL for a row of
+    ``base``) to the seq of the one that ended it (NULL while it is current).
+    """
+    start = last_id(base) if start_id is None else start_id
+    kinds = checkpointed(change_kinds(changes))
+    first, last = seq_span(kinds)
+    result = evaluate_changes(base, kinds, start)
+    begins = checkpointed(result["begins"].withColumn("back", -F.col("seq")))
+    span = None if first is None else (-last, 1 - first)
+    followed = previous_in_order(begins, ["id"], "back", ["seq"], prefix="next_", span=span)
+    return join_unique(followed, result["ends"], "id", hot_values(begins, "id")).select(
+        "id", "name", "age",
+        F.when(F.col("seq") >= F.lit(first).cast("long"), F.col("seq")).alias("valid_from"),
+        F.coalesce("next_seq", "end_seq").alias("valid_to"),
+    )
 
 
 # ---------------------------------------------------------------- single-kind changes

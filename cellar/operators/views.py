@@ -51,6 +51,20 @@ def mapping_select_sql(mapping: list[tuple[str, str]], families: list[str]) -> s
     return ", ".join(parts)
 
 
+def view_differences(left: DataFrame, right: DataFrame, key: str, names: tuple[str, str]) -> DataFrame:
+    """Each field in which two views with one row per ``key`` disagree.
+
+    Output: ``key``, ``column_name`` and the exact values of both sides under
+    ``names``.  A key that one side lacks differs in every column that the other
+    side fills, the key's own included.
+    """
+    both = left.alias("l").join(right.alias("r"), F.col(f"l.{key}") == F.col(f"r.{key}"), "full_outer")
+    fields = [F.struct(F.lit(c).alias("column_name"), F.col(f"l.{c}").alias(names[0]), F.col(f"r.{c}").alias(names[1]))
+              for c in left.columns]
+    compared = both.select(F.coalesce(f"l.{key}", f"r.{key}").alias(key), F.inline(F.array(*fields)))
+    return compared.filter(~F.col(names[0]).eqNullSafe(F.col(names[1])))
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -44,6 +44,15 @@ def create_family_table(spark: SparkSession, database: str, name: str, rows: Dat
     return spark.table(f"`{database}`.`{name}`")
 
 
+def save_table(spark: SparkSession, database: str, name: str, rows: DataFrame, root: str) -> DataFrame:
+    """Store ``rows`` as ``database.name`` in a new folder under ``root``; the name then points there."""
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root.rstrip('/')}/{database}.db'")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    return spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=rows.schema)
+
+
 def table_families(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Families of a stored family table: its map-typed columns."""
     schema = spark.table(f"`{database}`.`{name}`").schema

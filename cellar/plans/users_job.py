@@ -17,17 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.users import change_kinds, evaluate_changes, last_id, request_kinds
+from cellar.operators.users import change_kinds, checkpointed, evaluate_changes, last_id, request_kinds
 from cellar.plans.versioned import VersionedTable
 
 USERS_SCHEMA = "id BIGINT, name STRING, age INT"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, its lineage cut."""
-    return df.checkpoint()
-
-
 def stored_high_water(spark: SparkSession, users_dir: str) -> int | None:
     head = VersionedTable(spark, users_dir).latest()
     return None if head is None else int(head[2].get("last_id", 0))
@@ -47,8 +42,8 @@ def apply_change_log(spark: SparkSession, base: DataFrame, changes: DataFrame, o
                      start_id: int | None = None) -> dict[str, DataFrame]:
     """Apply a typed change log to ``base`` and write table, outcomes and rejects."""
     start = last_id(base) if start_id is None else start_id
-    kinds = change_kinds(changes).checkpoint()
-    result = evaluate_changes(base, kinds, start, materialize=checkpointed)
+    kinds = checkpointed(change_kinds(changes))
+    result = evaluate_changes(base, kinds, start)
     outcomes = result["outcomes"].join(kinds.select("seq", "op"), "seq").select(
         "seq", "op", "id", "outcome"
     )
@@ -69,8 +64,8 @@ def apply_request_log(spark: SparkSession, base: DataFrame, requests: DataFrame,
                       start_id: int | None = None) -> dict[str, DataFrame]:
     """Replay a request log against ``base``: validate, apply, answer reads, write."""
     start = last_id(base) if start_id is None else start_id
-    kinds = request_kinds(requests).checkpoint()
-    result = evaluate_changes(base, kinds, start, materialize=checkpointed)
+    kinds = checkpointed(request_kinds(requests))
+    result = evaluate_changes(base, kinds, start)
     outcomes = request_outcomes(kinds, result["outcomes"])
     rejects = kinds.filter(F.col("kind") == "rejected").select("seq", "method", "id", "reason")
     inserts = kinds.filter(F.col("kind") == "insert").count()

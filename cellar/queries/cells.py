@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cellar.functions.cells import CELL_KEY
 from cellar.operators import cells as C
+from cellar.plans.catalog import create_family_table
 from cellar.plans.cell_batches import run_cell_batches
 from cellar.queries.common import (
-    PRESENT_CELLS_SQL, VALID_PUTS_SQL, current_cells, current_rows, families, present_cells_sql,
+    ACTIVITY_DB, ACTIVITY_TABLE, PRESENT_CELLS_SQL, VALID_PUTS_SQL, current_cells, current_rows, families, present_cells_sql,
 )
 from cellar.session import new_run_dir
 from cellar.sources.tables import read_table
@@ -85,6 +86,27 @@ def cell_batches_apply(spark: SparkSession, folder: str) -> DataFrame:
 CELL_BATCHES_APPLY_SQL = PRESENT_CELLS_SQL
 
 
+def family_table_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the latest state without deleted cells as ``customer_activity``; count cells kept and dropped."""
+    out, fams = new_run_dir(spark, "family_table_compact"), families(spark, folder)
+    deletes = read_table(spark, folder, "cell_deletes")
+    cells = run_cell_batches(spark, read_table(spark, folder, "cell_puts"), deletes, fams, out)
+    table = create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, C.family_rows(cells, fams), out)
+    kept = C.rows_to_cells(table, fams)
+    # A cell that a delete names and that is not there was decided by a delete.
+    dropped = deletes.select(*CELL_KEY).distinct().join(kept, CELL_KEY, "left_anti")
+    marked = kept.select(F.lit(True).alias("is_kept")).unionByName(dropped.select(F.lit(False).alias("is_kept")))
+    return marked.agg(F.count_if("is_kept").alias("cells_kept"), F.count_if(~F.col("is_kept")).alias("cells_dropped"))
+
+
+FAMILY_TABLE_COMPACT_SQL = f"""
+WITH kept AS ({PRESENT_CELLS_SQL})
+SELECT (SELECT count(*) FROM kept)::BIGINT AS cells_kept,
+       (SELECT count(*) FROM (SELECT DISTINCT row_key, family, qualifier FROM cell_deletes
+                              EXCEPT SELECT row_key, family, qualifier FROM kept))::BIGINT AS cells_dropped
+"""
+
+
 def family_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every present cell of the current table."""
     return current_cells(spark, folder)

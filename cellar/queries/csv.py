@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellar.operators.views import view_differences
 from cellar.plans.csv_ingest import ingest_activity_lines
-from cellar.queries.common import ACTIVITY_DB, ACTIVITY_TABLE, ACTIVITY_VIEW, families, mapping
+from cellar.queries.common import ACTIVITY_DB, ACTIVITY_TABLE, ACTIVITY_VIEW, ACTIVITY_VIEW_SQL, families, mapping
+from cellar.queries.views import mapped_view
 from cellar.session import new_run_dir
 from cellar.sources import csv_lines as L
 from cellar.sources.tables import read_table
@@ -35,6 +37,20 @@ def activity_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def activity_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the activity view as CSV exports that can be loaded again; returns its records."""
+    view = mapped_view(spark, folder)
+    records = view.select("customer_id", L.csv_line(view.columns).alias("line"))
+    L.write_export(records, f"{new_run_dir(spark, 'activity_csv_export')}/exports")
+    return records
+
+
+def activity_export_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field in which the loaded exports and the stored table disagree."""
+    return view_differences(activity_csv_ingest(spark, folder), mapped_view(spark, folder), "customer_id",
+                            ("export_value", "table_value"))
+
+
 # Reference SQL (DuckDB dialect, raw tables as views by name).  Line shapes use
 # RE2 patterns equivalent to the loader's: a quoted field runs to its closing
 # quote, with doubled quotes inside, and must end at a comma or the line end.
@@ -109,3 +125,18 @@ SELECT row_key AS customer_id,
        max(value) FILTER (WHERE family = 'activity' AND qualifier = 'timestamp') AS activity_timestamp
 FROM latest GROUP BY row_key
 """
+
+_VIEW_COLUMNS = ["customer_id", "name", "city", "product", "activity_type", "activity_timestamp"]
+
+ACTIVITY_CSV_EXPORT_SQL = "SELECT customer_id, " + " || ',' || ".join(
+    f"""CASE WHEN {c} IS NULL THEN ''
+             WHEN regexp_matches({c}, '[,"\r\n]') THEN '"' || replace({c}, '"', '""') || '"' ELSE {c} END"""
+    for c in _VIEW_COLUMNS) + f" AS line FROM ({ACTIVITY_VIEW_SQL})"
+
+ACTIVITY_EXPORT_RECONCILE_SQL = f"""
+WITH e AS ({ACTIVITY_CSV_INGEST_SQL}), t AS ({ACTIVITY_VIEW_SQL})
+""" + " UNION ALL ".join(
+    f"""SELECT coalesce(e.customer_id, t.customer_id) AS customer_id, '{c}' AS column_name,
+               e.{c} AS export_value, t.{c} AS table_value
+        FROM e FULL JOIN t ON e.customer_id = t.customer_id WHERE e.{c} IS DISTINCT FROM t.{c}"""
+    for c in _VIEW_COLUMNS)

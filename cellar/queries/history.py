@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellar.operators import history as H
-from cellar.queries.common import UNIQUE_VALID_PUTS_SQL, VALID_PUTS_SQL, families
+from cellar.plans.catalog import save_table
+from cellar.queries.common import ACTIVITY_DB, UNIQUE_VALID_PUTS_SQL, VALID_PUTS_SQL, families
+from cellar.session import new_run_dir
 from cellar.sources.tables import read_table
 
 
@@ -67,6 +69,48 @@ FROM c GROUP BY row_key HAVING count(*) FILTER (WHERE prev IS NOT NULL AND prev
 """
 
 
+def activity_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every activity with the product and profile of its customer at that moment."""
+    history = H.activity_history(_puts(spark, folder), read_table(spark, folder, "cell_deletes"), families(spark, folder))
+    return save_table(spark, ACTIVITY_DB, "activity_history", history, new_run_dir(spark, "activity_history_build"))
+
+
+ACTIVITY_HISTORY_BUILD_SQL = f"""
+WITH events AS (
+  SELECT row_key, family || ':' || qualifier AS cell, seq, value FROM ({UNIQUE_VALID_PUTS_SQL})
+  UNION ALL
+  SELECT DISTINCT row_key, family || ':' || qualifier, seq, NULL FROM cell_deletes
+)
+SELECT a.seq, a.row_key AS customer_id, a.value AS activity_type, p.value AS product, n.value AS name,
+       c.value AS city, a.client_ts
+FROM ({ACTIVITY_EVENTS_SQL}) a
+ASOF LEFT JOIN (SELECT * FROM events WHERE cell = 'activity:product') p ON a.row_key = p.row_key AND a.seq >= p.seq
+ASOF LEFT JOIN (SELECT * FROM events WHERE cell = 'profile:name') n ON a.row_key = n.row_key AND a.seq >= n.seq
+ASOF LEFT JOIN (SELECT * FROM events WHERE cell = 'profile:city') c ON a.row_key = c.row_key AND a.seq >= c.seq
+"""
+
+
+def product_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the customers who viewed it, then clicked it, then purchased it."""
+    return H.product_funnel(activity_history_build(spark, folder))
+
+
+PRODUCT_PURCHASE_FUNNEL_SQL = f"""
+WITH h AS (SELECT * FROM ({ACTIVITY_HISTORY_BUILD_SQL}) WHERE product IS NOT NULL),
+v AS (SELECT product, customer_id, min(seq) AS at FROM h WHERE activity_type = 'VIEW' GROUP BY ALL),
+c AS (SELECT h.product, h.customer_id, min(h.seq) AS at
+      FROM h JOIN v ON v.product = h.product AND v.customer_id = h.customer_id AND h.seq > v.at
+      WHERE h.activity_type = 'CLICK' GROUP BY ALL),
+b AS (SELECT DISTINCT h.product, h.customer_id
+      FROM h JOIN c ON c.product = h.product AND c.customer_id = h.customer_id AND h.seq > c.at
+      WHERE h.activity_type = 'PURCHASE')
+SELECT v.product, count(*)::BIGINT AS viewers, count(c.at)::BIGINT AS clickers, count(b.customer_id)::BIGINT AS buyers
+FROM v LEFT JOIN c ON c.product = v.product AND c.customer_id = v.customer_id
+LEFT JOIN b ON b.product = v.product AND b.customer_id = v.customer_id
+GROUP BY v.product
+"""
+
+
 def top_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty row keys with the most valid writes."""
     return H.top_writers(_puts(spark, folder), families(spark, folder), 20)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import users as U
+from cellar.plans.catalog import save_table
 from cellar.plans.users_job import apply_change_log, apply_request_log, request_outcomes
 from cellar.plans.versioned import VersionedTable
-from cellar.session import checkpoint_root, new_run_dir
+from cellar.queries.common import ACTIVITY_DB
+from cellar.session import new_run_dir
 from cellar.sources.tables import read_table
 
 
@@ -143,16 +145,8 @@ WHERE id NOT IN (SELECT id FROM ({CHANGE_KINDS_SQL}) WHERE kind = 'delete')
 
 
 def users_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct change labelled by what it did when applied in seq order.
-
-    The classified changes feed several steps of the ordered evaluation, so
-    they are checkpointed once rather than re-read and re-deduplicated.
-    """
-    checkpoint_root(spark)
-    base = _base(spark, folder)
-    kinds = U.change_kinds(read_table(spark, folder, "user_changes")).checkpoint()
-    result = U.evaluate_changes(base, kinds, U.last_id(base))["outcomes"]
-    return result.join(kinds.select("seq", "op"), "seq").select("seq", "op", "id", "outcome")
+    """Each distinct change labelled by what it did when applied in seq order."""
+    return U.change_outcomes(_base(spark, folder), read_table(spark, folder, "user_changes"))
 
 
 def ordered_changes_sql(kinds_sql: str) -> str:
@@ -218,15 +212,13 @@ def users_as_of(spark: SparkSession, folder: str) -> DataFrame:
     or below it is applied in seq order, exactly as the full replay applies
     them, and the rest are ignored.
     """
-    checkpoint_root(spark)
     changes = read_table(spark, folder, "user_changes")
     bounds = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     base = _base(spark, folder)
     if bounds["lo"] is None:
         return base
     middle = (int(bounds["lo"]) + int(bounds["hi"])) // 2
-    kinds = U.change_kinds(changes.filter(F.col("seq") <= middle)).checkpoint()
-    return U.evaluate_changes(base, kinds, U.last_id(base))["table"]
+    return U.apply_changes(base, changes.filter(F.col("seq") <= middle))
 
 
 USERS_AS_OF_SQL = ordered_changes_sql(CHANGE_KINDS_SQL.replace(
@@ -235,6 +227,27 @@ USERS_AS_OF_SQL = ordered_changes_sql(CHANGE_KINDS_SQL.replace(
 )) + "SELECT * FROM final"
 
 
+def users_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every state that each user ever had, with the changes that began and ended it."""
+    out = new_run_dir(spark, "users_history_build")
+    versions = U.user_versions(_base(spark, folder), read_table(spark, folder, "user_changes"))
+    return save_table(spark, ACTIVITY_DB, "users_history", versions, out)
+
+
+USERS_HISTORY_BUILD_SQL = ordered_changes_sql(CHANGE_KINDS_SQL) + """
+, began AS (
+  SELECT id, name, age, NULL::BIGINT AS valid_from FROM user_base
+  UNION ALL
+  SELECT o.id, k.name, k.age, o.seq FROM outcomes o JOIN k ON k.seq = o.seq
+  WHERE o.outcome IN ('created', 'updated')
+)
+SELECT b.id, b.name, b.age, b.valid_from, min(o.seq) AS valid_to
+FROM began b LEFT JOIN outcomes o
+  ON o.id = b.id AND o.outcome IN ('updated', 'deleted') AND (b.valid_from IS NULL OR o.seq > b.valid_from)
+GROUP BY b.id, b.name, b.age, b.valid_from
+"""
+
+
 def users_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every user as a JSON-lines object and read the files back as ``id, json``."""
     out = new_run_dir(spark, "users_json_export")
@@ -305,8 +318,7 @@ USERS_APPLY_REQUESTS_SQL = ordered_changes_sql(REQUEST_KINDS_SQL) + "SELECT * FR
 
 def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Replayed requests per method and outcome (bodies parsed once, then checkpointed)."""
-    checkpoint_root(spark)
-    kinds = U.request_kinds(read_table(spark, folder, "user_requests")).checkpoint()
+    kinds = U.checkpointed(U.request_kinds(read_table(spark, folder, "user_requests")))
     base = _base(spark, folder)
     result = U.evaluate_changes(base, kinds, U.last_id(base))
     outcomes = request_outcomes(kinds, result["outcomes"])

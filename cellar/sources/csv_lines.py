@@ -57,6 +57,23 @@ def _unquote(field: Column) -> Column:
     return F.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
 
 
+def csv_line(columns: list[str]) -> Column:
+    """The columns as one CSV record: quotes only where a value needs them, nothing for NULL."""
+    def field(name: str) -> Column:
+        value = F.coalesce(F.col(name), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
+def write_export(records: DataFrame, folder: str) -> None:
+    """Write the CSV records in the column ``line`` as text files that each begin with the header."""
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the task, which writes one file
+    text = F.when(place == 0, F.concat(F.lit(f"{HEADER}\n"), F.col("line"))).otherwise(F.col("line"))
+    records.select(text.alias("value")).write.option("maxRecordsPerFile", 0).text(folder)
+
+
 def parse_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Classify every landed line.
 

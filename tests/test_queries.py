@@ -72,6 +72,12 @@ CASES = {
     "activity_csv_rejects": (csv.activity_csv_rejects, csv.ACTIVITY_CSV_REJECTS_SQL),
     "records_to_cells": (csv.records_to_cells, csv.RECORDS_TO_CELLS_SQL),
     "activity_csv_ingest": (csv.activity_csv_ingest, csv.ACTIVITY_CSV_INGEST_SQL),
+    "family_table_compact": (cells.family_table_compact, cells.FAMILY_TABLE_COMPACT_SQL),
+    "users_history_build": (users.users_history_build, users.USERS_HISTORY_BUILD_SQL),
+    "activity_history_build": (history.activity_history_build, history.ACTIVITY_HISTORY_BUILD_SQL),
+    "product_purchase_funnel": (history.product_purchase_funnel, history.PRODUCT_PURCHASE_FUNNEL_SQL),
+    "activity_csv_export": (csv.activity_csv_export, csv.ACTIVITY_CSV_EXPORT_SQL),
+    "activity_export_reconcile": (csv.activity_export_reconcile, csv.ACTIVITY_EXPORT_RECONCILE_SQL),
     "jdbc_read": (jdbc.jdbc_read, jdbc.JDBC_READ_SQL),
     "jdbc_append": (jdbc.jdbc_append, users.USERS_INSERT_SQL),
 }
