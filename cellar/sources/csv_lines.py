@@ -68,7 +68,7 @@ def csv_line(columns: list[str]) -> Column:
 
 
 def write_export(records: DataFrame, folder: str) -> None:
-    """Write the CSV records in the column ``line`` as text files that each begin with the header."""
+    """Write the CSV records in the column ``line`` as text files; every file with records begins with the header."""
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the task, which writes one file
     text = F.when(place == 0, F.concat(F.lit(f"{HEADER}\n"), F.col("line"))).otherwise(F.col("line"))
     records.select(text.alias("value")).write.option("maxRecordsPerFile", 0).text(folder)
