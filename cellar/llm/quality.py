@@ -81,7 +81,6 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def _measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for series in texts:
         batch = pa.record_batch({"text": pa.array(series, pa.large_string())})
@@ -89,6 +88,11 @@ def _measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=MEASURES, dtype="int64")
 
 
+# Called nondeterministic so that Spark does not repeat it below a filter on its result.
+_measure_once = F.pandas_udf(
+    _measures, T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])).asNondeterministic()
+
+
 def with_measures(docs: DataFrame, name: str = "measures") -> DataFrame:
     """Add a struct with what the rules look at, computed over each whole text.
 
@@ -97,7 +101,7 @@ def with_measures(docs: DataFrame, name: str = "measures") -> DataFrame:
     (words in 3-word runs that occur twice or more); n_exclaims;
     n_distinct_words.  A NULL text counts as empty.
     """
-    return docs.withColumn(name, _measures(F.col("text")))
+    return docs.withColumn(name, _measure_once(F.col("text")))
 
 
 @dataclass(frozen=True)
@@ -184,12 +188,13 @@ def judge(docs: DataFrame, least: float = 0.5, rules: list[Rule] | None = None)
     them) are never kept and get the probability 0.  All rows and columns of
     ``docs`` stay, except that columns of the four names are replaced.
     """
+    return judge_measured(with_measures(docs), least, rules)
+
+
+def judge_measured(measured: DataFrame, least: float = 0.5, rules: list[Rule] | None = None) -> DataFrame:
+    """As ``judge`` for documents that have their measures already; their texts are not needed."""
     rules = RULES if rules is None else rules
-    measured = with_measures(docs)
-    votes = (
-        with_measures(docs.select("text")).filter(~base_failed())
-        .groupBy(vote_pattern(rules).alias("pattern")).count()
-    )
+    votes = measured.filter(~base_failed()).groupBy(vote_pattern(rules).alias("pattern")).count()
     found = posteriors({r["pattern"]: r["count"] for r in votes.collect()}, len(rules))  # at most 3**rules rows
     failed = base_failed()
     chance = F.lit(0.0)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm import bpe, licences, near, nearest, packing, passages, quality, sharding, training_order, warc
+from cellar.llm.storage import staged
 from cellar.sources.tables import table_path
 
 
@@ -30,7 +31,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     m = F.col("measures")
-    return quality.judge(_table(spark, folder, "documents").select("doc_id", "text")).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    measured = staged(quality.with_measures(docs).drop("text"), "measures")
+    return quality.judge_measured(measured).select(
         "doc_id", *[m[name].alias(name) for name in quality.MEASURES], "base_failed", "good_probability", "kept")
 
 
