@@ -9,7 +9,8 @@ verified on the texts themselves.
 Large groups are never expanded into pairs.  First, only the most central
 member of each band group is compared with the others.  Groups whose members
 then still belong to different classes are compared in blocks, and only across
-classes.
+classes.  Links are counted within the finished classes, also block by block, so
+that every link counts although no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BAND = 5
 STEP = 12
 TOLERANCE = 0.0001
 BLOCK = 1000
+BLOCK_BYTES = 8_000_000
 _RANDOM = np.random.default_rng(20260801)
 _FACTORS = _RANDOM.integers(1 << 31, dtype=np.uint32, size=HASHES) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(1 << 32, dtype=np.uint32, size=HASHES)
@@ -57,14 +59,19 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], owner[order]
 
 
-def sketch(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: whether it has shingles, a hash of its set of them, and its signature."""
+def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingles``, each hash once per text and in order."""
     hashes, owner = shingles(texts)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[new], owner[new]
+    return hashes[new], owner[new]
+
+
+def sketch(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: whether it has shingles, a hash of its set of them, and its signature."""
+    hashes, owner = shingle_sets(texts)
     some = np.flatnonzero(np.bincount(owner, minlength=len(texts)))
     has = np.zeros(len(texts), dtype=bool)
     has[some] = True
@@ -234,15 +241,85 @@ def _across_classes(members: DataFrame, signatures: DataFrame, texts: DataFrame,
     return met.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+class _Block:
+    """Signatures and shingle sets of some members of a class."""
+
+    def __init__(self, members: pd.DataFrame):
+        self.ids, self.signatures = members["class"].to_numpy(), _signatures(members["signature"])
+        hashes, owner, at = [], [], 0
+        for part in slices(pa.record_batch({"text": pa.array(members["text"], pa.large_string())})):
+            own, texts = shingle_sets(Texts(part.column(0)))
+            hashes.append(own)
+            owner.append(texts + at)
+            at += part.num_rows
+        self.hashes = np.concatenate(hashes)
+        self.sizes = np.bincount(np.concatenate(owner), minlength=at)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+
+def block_links(left: _Block, right: _Block, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many links to the other block each member has; within one block if both are the same."""
+    known, codes = np.unique(right.hashes, return_inverse=True)
+    ours, theirs = np.zeros(len(left.ids), dtype=np.int64), np.zeros(len(right.ids), dtype=np.int64)
+    for n, signature in enumerate(left.signatures):
+        skip = n + 1 if left is right else 0
+        rest = right.signatures[skip:]
+        other = skip + survivors(np.broadcast_to(signature, rest.shape), rest, threshold)
+        if not len(other):
+            continue
+        own = left.hashes[left.starts[n]: left.starts[n] + left.sizes[n]]
+        held = np.zeros(len(known), dtype=np.int32)
+        held[np.searchsorted(known, own[np.isin(own, known, assume_unique=True)])] = 1
+        shared = np.add.reduceat(held[codes], right.starts)[other]
+        linked = other[shared >= threshold * (len(own) + right.sizes[other] - shared) - 1e-9]
+        ours[n] += len(linked)
+        theirs[linked] += 1
+    return ours, theirs
+
+
+def link_counts(roots: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The number of links of every node of ``roots`` (node, root): class, n_links.
+
+    Links never leave a class, so its members are compared with each other and
+    with nothing else.  Two members alone are linked.  Larger classes are cut into
+    blocks of about BLOCK members or BLOCK_BYTES of text, every two of which meet
+    in a task of their own that returns one count per member.
+    """
+    members = staged(
+        roots.withColumnRenamed("node", "class").join(texts.select("class", F.octet_length("text").alias("bytes")), "class"),
+        "class-members")
+    sizes = members.groupBy("root").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int")
+    placed = staged(members.select("class", "root").join(sizes.select("root", "size", blocks.alias("blocks")), "root"), "class-blocks")
+    met = (
+        placed.filter("size > 2").withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+        .join(signatures.select("class", "signature"), "class").join(texts, "class")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "class", "signature", "text"))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        i, j = group["i"].iloc[0], group["j"].iloc[0]
+        parts = [group[group["own"] == own] for own in ([i] if i == j else [i, j])]
+        if not all(len(part) for part in parts):
+            return pd.DataFrame({"class": [], "n_links": []}, dtype="int64")
+        found = [_Block(part) for part in parts]
+        counts = block_links(found[0], found[-1], threshold)
+        return pd.DataFrame({"class": np.concatenate([found[0].ids, found[-1].ids]), "n_links": np.concatenate(counts)})
+
+    larger = met.groupBy("root", "i", "j").applyInPandas(count, "class long, n_links long")
+    return (placed.filter("size = 2").select("class", F.lit(1).cast("long").alias("n_links"))
+            .unionAll(larger.groupBy("class").agg(F.sum("n_links").alias("n_links"))))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
     """Class and number of links of every document among its near-duplicates.
 
     Two documents are linked when the Jaccard similarity of their sets of
     five-word shingles is at least ``threshold``.  Linked documents share a
     class, named after its smallest doc_id.  Returns one row per row of ``docs``:
     doc_id, copy_of (the smallest doc_id with the same set of shingles),
-    class_id, and n_links, the verified links that copy_of has to documents with
-    other shingle sets; links that follow from a shared class are not counted.
+    class_id, and n_links, the number of other shingle sets that its own is linked
+    to (copies of one set count once; NULL without ``count_links``).
 
     A text of one to four words has one shingle, all its words.  Empty, blank and
     NULL texts are similar to nothing, not even each other.  Rows without a
@@ -279,15 +356,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         links = links.unionAll(more)
         roots = components(links)
 
-    counts = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("n_links"))
-    found = staged(
-        classes.join(roots.withColumnRenamed("node", "class"), "class", "left").join(counts, "class", "left")
-        .select("set_key", "class", F.coalesce("root", "class").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
-        "document-classes")
+    found = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+        "set_key", "class", F.coalesce("root", "class").alias("root"))
+    n_links = F.lit(None).cast("long")
+    if count_links:
+        found = found.join(link_counts(roots, single, texts, threshold), "class", "left")
+        n_links = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("n_links")), F.lit(0).cast("long"))
+    found = staged(found, "document-classes")
     return sketches.select("doc_id", "set_key").join(found, "set_key", "left").select(
         "doc_id", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("class")), "doc_id").alias("copy_of"),
         F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("root")), "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        n_links.alias("n_links"))
 
 
 def keep_one_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -295,6 +374,6 @@ def keep_one_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Rows without a doc_id stay as they are.
     """
-    kept = near_duplicates(docs, threshold).filter("doc_id = class_id").select("doc_id").distinct()
+    kept = near_duplicates(docs, threshold, count_links=False).filter("doc_id = class_id").select("doc_id").distinct()
     named = docs.filter("doc_id is not null").join(staged(kept, "kept-documents"), "doc_id", "left_semi")
     return named.dropDuplicates(["doc_id"]).select(docs.columns).unionAll(docs.filter("doc_id is null"))

@@ -147,6 +147,26 @@ def test_near_duplicates_that_only_meet_through_others(spark):
     assert {r["class_id"] for r in found} == {0}
 
 
+def test_every_link_is_counted(spark, monkeypatch):
+    """Links within groups of near copies match brute force, whether or not a group fits in a block."""
+    rng, rows = random.Random(5), []
+    for group, size in enumerate([1, 2, 3, 25]):
+        words = prose(20 + group, 200)
+        for _ in range(size):
+            copy = list(words)
+            for at in rng.sample(range(200), rng.randint(0, 7)):
+                copy[at] = f"new{rng.random()}"
+            rows.append((len(rows), " ".join(copy)))
+    rows.append((len(rows), rows[-1][1]))  # an exact copy adds no link
+    sets = {i: frozenset(tuple(t.split()[n: n + 5]) for n in range(196)) for i, t in rows}
+    expected = {i: sum(len(own & s) / len(own | s) >= 0.8 for s in set(sets.values()) - {own}) for i, own in sets.items()}
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert 0 < sum(expected.values()) < 2 + 6 + 26 * 25
+    for block in (1000, 7):
+        monkeypatch.setattr(near, "BLOCK", block)
+        assert {r["doc_id"]: r["n_links"] for r in near.near_duplicates(frame).collect()} == expected
+
+
 def test_repeated_passages_match_brute_force(docs, no_docs, texts):
     named = {i: WORD.findall(t or "") for i, t in texts if i not in (None, 12)}
     first: dict[tuple, int] = {}
