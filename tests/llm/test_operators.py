@@ -13,6 +13,7 @@ import os
 import random
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,16 @@ def test_licenses_are_found_despite_spelling_and_copyright_lines(spark, docs, no
     assert licences.find_licenses(no_docs, known).count() == 0
 
 
+@pytest.mark.parametrize("name", [
+    "Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"])
+def test_whole_texts_of_common_licenses_are_known(spark, name):
+    text = (files("cellar.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+    assert len(text) > 1400
+    docs = spark.createDataFrame([(1, text), (2, text[:-200])], "doc_id long, text string")
+    found = {r["doc_id"]: r["license"] for r in licences.find_licenses(docs, licences.known_licenses(spark)).collect()}
+    assert found == {1: name, 2: None}
+
+
 def test_quality_measures_match_plain_counts(docs, texts):
     found = by_id(quality.with_measures(docs, "found").select("doc_id", "found.*"))
     for doc_id, text in texts:
