@@ -1,25 +1,26 @@
 """Find documents whose whole text is a known license.
 
-License texts travel with small differences: line breaks, quotes, the name in
-the copyright line, British or American spelling.  ``canonical`` removes them,
-so that two copies of a license get the same digest and a plain hash join
+License texts travel with small differences: line breaks, quotes, the title,
+the names of the parties, British or American spelling.  ``canonical`` removes
+them, so that two copies of a license get the same digest and a plain hash join
 against the digests of known licenses finds them.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Spellings that mean the same in a license, each followed by the one kept.
+#: Punctuation is a space by then.
 EQUIVALENT_SPELLINGS = [
     ("licence", "license"),
-    ("sub-license", "sublicense"),
     ("sub license", "sublicense"),
-    ("non-commercial", "noncommercial"),
-    ("non-infringement", "noninfringement"),
+    ("non commercial", "noncommercial"),
+    ("non infringement", "noninfringement"),
     ("merchantibility", "merchantability"),
     ("fulfilment", "fulfillment"),
     ("acknowledgement", "acknowledgment"),
@@ -30,23 +31,42 @@ EQUIVALENT_SPELLINGS = [
     ("favour", "favor"),
     ("per cent", "percent"),
     ("copyright holder", "copyright owner"),
-    ("https://", "http://"),
-    ("&", " and "),
+    ("https ", "http "),
 ]
 
+#: How license wording goes on after a copyright statement.
+_WORDING = (
+    r"(?<!\S)(?:permission\s(?:is|to\suse)|redistributions?\s(?:and\suse|of)|everyone\sis\spermitted"
+    r"|this\s(?:software|program|library|package|source\scode|file|work|license)\s(?:is|comes|and)"
+    r"|(?:licensed|released|distributed)\sunder|use\sof\sthis\ssource\scode|gnomovision\scomes|contributor\ss)(?!\S)"
+)
+#: "Copyright (c)", "Copyright 2020" or "(c) 2020"; "copyright notice" and the like are wording.
+_STATEMENT = r"(?<!\S)(?:copyright\s(?:c|\d{4}|yyyy)|c\s(?:copyright|\d{4}))(?!\S)"
+_STATEMENT_AND_HOLDER = rf"{_STATEMENT}(?:[\s\S]{{0,300}}?(?={_WORDING}|{_STATEMENT})|[^\n]*)"
+#: A title, and a copyright statement with no more than a holder, before the first wording.
+_TITLE = rf"^(?:[a-z0-9 ]{{0,40}}(?<!\S)license (?:[a-z0-9]+ ){{0,3}}?)?(?:copyright .{{1,300}}?)?(?={_WORDING})"
+_PARTIES = r"(?<!\S)(neither the names? of|software is provided by|in no event shall) .{1,150}? (nor the names|as is|be liable)(?!\S)"
+
 
 def canonical(text: Column) -> Column:
     """The text without what differs between copies of a license.
 
-    Lower-cases it, drops lines that only state a copyright, settles equivalent
-    spellings and turns every run of other characters than letters and digits
-    into one space.  NULL counts as empty.
+    Lower-cases it, turns every run of other characters than letters and digits
+    into one space, settles equivalent spellings and drops copyright statements,
+    a title before the wording, and the names of the parties in disclaimers.  A
+    copyright statement ends where license wording begins, on whatever line that
+    is; before wording of an unknown kind it ends with its line.  NULL counts as
+    empty.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", "")
+    text = F.replace(F.replace(text, F.lit("&"), F.lit(" and ")), F.lit("©"), F.lit(" c "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), _STATEMENT_AND_HOLDER, "")
+    text = F.regexp_replace(text, r"[ \n]+", " ")
+    text = F.trim(F.regexp_replace(text, "(?:all rights reserved ?)+", ""))
     for other, kept in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(kept))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _TITLE, ""), _PARTIES, "$1 $2"))
 
 
 def digest(text: Column) -> Column:
@@ -54,11 +74,18 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text).cast("binary"), 256)
 
 
+def _forms(text: str) -> list[str]:
+    """The text as it is, without the advice after its terms, and each without list numbers."""
+    end = re.search("END OF TERMS AND CONDITIONS", text)
+    forms = [text, text[: end.end()], text[: end.start()]] if end else [text]
+    return list(dict.fromkeys(forms + [re.sub(r"(?m)^\s*\d+\.\s", "", form) for form in forms]))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The license texts that come with the library: license, text."""
+    """The license texts that come with the library, a row for each usual form: license, text."""
     folder = files("cellar.llm") / "license_texts"
-    rows = [(p.name.removesuffix(".txt"), p.read_text(encoding="utf-8")) for p in folder.iterdir()
-            if p.name.endswith(".txt")]
+    rows = [(p.name.removesuffix(".txt"), form) for p in folder.iterdir() if p.name.endswith(".txt")
+            for form in _forms(p.read_text(encoding="utf-8"))]
     return spark.createDataFrame(sorted(rows), "license string, text string")
 
 

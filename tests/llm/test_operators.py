@@ -12,6 +12,7 @@ import io
 import os
 import random
 import re
+import textwrap
 import zlib
 from importlib.resources import files
 
@@ -114,6 +115,32 @@ def test_whole_texts_of_common_licenses_are_known(spark, name):
     assert found == {1: name, 2: None}
 
 
+def test_licenses_are_found_whatever_their_line_breaks(spark):
+    """Every known license, re-wrapped and on one line, with the names of an invented holder."""
+    known = licences.known_licenses(spark)
+    rows, expected = [], {}
+    for license, text in known.collect():
+        own = re.sub(r"<year> <(owner|copyright holders)>", "2019-2020 Ann Example, Inc.", text)
+        own = own.replace("name of the copyright holder", "name of Ann Example")
+        words = own.split()
+        for width in (0, 1, 17, 40, 64, 79, 100):
+            copy = "\n".join(textwrap.wrap(" ".join(words), width, break_long_words=False)) if width else " ".join(words)
+            expected[len(rows)] = license
+            rows.append((len(rows), copy))
+    for line in ("Copyright Ann Example and others", "\u00a9 2020 Ann Example", "Copyright (c) 2019 A\nCopyright (c) 2020 B\nAll rights reserved."):
+        text = known.filter("license = 'MIT'").first()["text"].replace("Copyright (c) <year> <copyright holders>", line)
+        expected[len(rows)] = "MIT"
+        rows.append((len(rows), text))
+    found = licences.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == expected
+
+
+def test_copyright_statements_before_unknown_wording_end_with_their_line(spark):
+    known = spark.createDataFrame([("own", "Copyright 2020 A\n\nDo as you like.")], "license string, text string")
+    docs = spark.createDataFrame([(1, "Copyright 2021 B C\nDo as\nyou like."), (2, "Copyright 2021 B\nDo not.")], "doc_id long, text string")
+    assert {r["doc_id"]: r["license"] for r in licences.find_licenses(docs, known).collect()} == {1: "own", 2: None}
+
+
 def test_quality_measures_match_plain_counts(docs, texts):
     found = by_id(quality.with_measures(docs, "found").select("doc_id", "found.*"))
     for doc_id, text in texts:
