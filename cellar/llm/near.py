@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.storage import staged
@@ -93,10 +93,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               + np.uint64(i) for i in range(0, HASHES, BAND)], axis=1) if len(has) else signatures
             empty = ~has
             yield pa.record_batch([
-                part.column(0), pa.array(sets.view(np.int64), mask=empty),
+                part.column(0), part.column(2), pa.array(sets.view(np.int64), mask=empty),
                 pa.array([s.tobytes() for s in signatures.astype("<u2")], pa.binary()),
                 pa.array(list(mix(bands.astype(np.uint64)).view(np.int64)), pa.list_(pa.int64())),
-            ], names=["doc_id", "set_key", "signature", "bands"])
+            ], names=["doc_id", "text_key", "set_key", "signature", "bands"])
 
 
 @lru_cache(maxsize=8)
@@ -311,41 +311,40 @@ def link_counts(roots: DataFrame, signatures: DataFrame, texts: DataFrame, thres
             .unionAll(larger.groupBy("class").agg(F.sum("n_links").alias("n_links"))))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
-    """Class and number of links of every document among its near-duplicates.
+def _text_key() -> Column:
+    """Tells apart different texts that share a doc_id."""
+    return F.xxhash64(F.col("text").cast("string"))
 
-    Two documents are linked when the Jaccard similarity of their sets of
-    five-word shingles is at least ``threshold``.  Linked documents share a
-    class, named after its smallest doc_id.  Returns one row per row of ``docs``:
-    doc_id, copy_of (the smallest doc_id with the same set of shingles),
-    class_id, and n_links, the number of other shingle sets that its own is linked
-    to (copies of one set count once; NULL without ``count_links``).
 
-    A text of one to four words has one shingle, all its words.  Empty, blank and
-    NULL texts are similar to nothing, not even each other.  Rows without a
-    doc_id have no class.  Repeated rows are kept; other columns are ignored.
+def _classified(docs: DataFrame, threshold: float, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` (doc_id, text_key, set_key), and the class of every set of shingles.
+
+    The second has set_key, first (the smallest doc_id and text_key with that set),
+    top (the smallest of the whole class) and n_links.  In between, ``class`` is
+    the key of a set, as a doc_id may belong to several.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = staged(rows.mapInArrow(_sketches, "doc_id long, set_key long, signature binary, bands array<long>"), "sketches")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _text_key().alias("text_key"))
+    sketches = staged(rows.mapInArrow(
+        _sketches, "doc_id long, text_key long, set_key long, signature binary, bands array<long>"), "sketches")
     named = sketches.filter("doc_id is not null and set_key is not null")
-    classes = staged(named.groupBy("set_key").agg(F.min("doc_id").alias("class")), "classes")
-    # One row per distinct set of shingles, under the smallest doc_id that has it.
+    classes = staged(named.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first")), "classes")
+    # One row per distinct set of shingles, from the first text that has it.
     single = staged(
-        named.join(classes, "set_key").filter(F.col("doc_id") == F.col("class")).dropDuplicates(["set_key"])
-        .dropDuplicates(["class"]).select("class", "signature", "bands"), "representatives")
+        named.join(classes, "set_key").filter("doc_id = first.doc_id and text_key = first.text_key").dropDuplicates(["set_key"])
+        .select(F.col("set_key").alias("class"), "doc_id", "text_key", "signature", "bands"), "representatives")
     members = single.select("class", F.posexplode("bands").alias("place", "band"))
     sizes = staged(members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "band-sizes")
     grouped = staged(members.join(sizes, "band"), "band-members")
     centrality = grouped.groupBy("class").agg(F.sum("size").alias("weight"))
     weighed = staged(grouped.join(centrality, "class").select("place", "band", "class", "weight"), "band-members")
-    centres = staged(weighed.groupBy("band").agg(F.max(F.struct("weight", (-F.col("class")).alias("id"))).alias("top"))
-                     .select("band", (-F.col("top.id")).alias("centre")), "centres")
+    centres = staged(weighed.groupBy("band").agg(F.max(F.struct("weight", "class")).alias("top"))
+                     .select("band", F.col("top.class").alias("centre")), "centres")
     pairs = (weighed.join(centres, "band").filter("class != centre")
              .select(F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct())
 
     probable = staged(_probable(pairs, single, threshold), "probable")
-    involved = staged(weighed.select("class").distinct(), "involved")
-    texts = staged(rows.join(involved, rows["doc_id"] == involved["class"]).select("class", "text").dropDuplicates(["class"]), "texts")
+    involved = staged(single.select("class", "doc_id", "text_key").join(weighed.select("class").distinct(), "class"), "involved")
+    texts = staged(rows.join(involved, ["doc_id", "text_key"]).select("class", "text").dropDuplicates(["class"]), "texts")
     links = staged(_verified(probable, texts, threshold), "near-links")
     roots = components(links)
 
@@ -356,24 +355,51 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, count_links: bool =
         links = links.unionAll(more)
         roots = components(links)
 
-    found = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "set_key", "class", F.coalesce("root", "class").alias("root"))
+    linked = roots.withColumnRenamed("node", "set_key").join(classes, "set_key")
+    tops = linked.groupBy("root").agg(F.min("first").alias("top"))
+    found = classes.join(linked.join(tops, "root").select("set_key", "top"), "set_key", "left").select(
+        "set_key", "first", F.coalesce("top", "first").alias("top"))
     n_links = F.lit(None).cast("long")
     if count_links:
-        found = found.join(link_counts(roots, single, texts, threshold), "class", "left")
-        n_links = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("n_links")), F.lit(0).cast("long"))
-    found = staged(found, "document-classes")
-    return sketches.select("doc_id", "set_key").join(found, "set_key", "left").select(
-        "doc_id", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("class")), "doc_id").alias("copy_of"),
-        F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("root")), "doc_id").alias("class_id"),
-        n_links.alias("n_links"))
+        counts = link_counts(roots, single, texts, threshold).withColumnRenamed("class", "set_key")
+        found, n_links = found.join(counts, "set_key", "left"), F.coalesce("n_links", F.lit(0).cast("long"))
+    found = staged(found.select("set_key", "first", "top", n_links.alias("n_links")), "document-classes")
+    return sketches.select("doc_id", "text_key", "set_key"), found
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
+    """Class and number of links of every document among its near-duplicates.
+
+    Two documents are linked when the Jaccard similarity of their sets of
+    five-word shingles is at least ``threshold``.  Linked documents share a
+    class, named after its smallest doc_id.  Returns one row per row of ``docs``:
+    doc_id, copy_of (the smallest doc_id with the same set of shingles),
+    class_id, and n_links, the number of other shingle sets that its own is linked
+    to (copies of one set count once; NULL without ``count_links``).
+
+    A text of one to four words has one shingle, all its words.  Empty, blank and
+    NULL texts are similar to nothing, not even each other.  Rows without a
+    doc_id have no class.  Different texts that share a doc_id are each compared
+    for themselves.  Repeated rows are kept; other columns are ignored.
+    """
+    rows, found = _classified(docs, threshold, count_links)
+    known = F.col("doc_id").isNotNull()
+    n_links = F.coalesce(F.when(known, F.col("n_links")), F.lit(0).cast("long")) if count_links else F.col("n_links")
+    return rows.join(found, "set_key", "left").select(
+        "doc_id", F.coalesce(F.when(known, F.col("first.doc_id")), "doc_id").alias("copy_of"),
+        F.coalesce(F.when(known, F.col("top.doc_id")), "doc_id").alias("class_id"), n_links.alias("n_links"))
 
 
 def keep_one_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate class, once.
 
+    Different texts that share a doc_id all stay, unless they are near-duplicates.
     Rows without a doc_id stay as they are.
     """
-    kept = near_duplicates(docs, threshold, count_links=False).filter("doc_id = class_id").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(staged(kept, "kept-documents"), "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).select(docs.columns).unionAll(docs.filter("doc_id is null"))
+    rows, found = _classified(docs, threshold, count_links=False)
+    blank = rows.filter("doc_id is not null and set_key is null").select("doc_id", "text_key").distinct()
+    kept = staged(found.filter("first = top").select("first.doc_id", "first.text_key").unionAll(blank), "kept-documents")
+    keys = ["doc_id", "__text_key"]
+    named = docs.filter("doc_id is not null").withColumn("__text_key", _text_key()).join(
+        kept.withColumnRenamed("text_key", "__text_key"), keys, "left_semi")
+    return named.dropDuplicates(keys).select(docs.columns).unionAll(docs.filter("doc_id is null"))

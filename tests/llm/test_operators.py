@@ -185,6 +185,17 @@ def test_near_duplicates_that_only_meet_through_others(spark):
     assert {r["class_id"] for r in found} == {0}
 
 
+def test_different_texts_that_share_an_id_are_kept(spark):
+    """Two sources that both number from 0, with a near copy of one text under another id."""
+    first, second = prose(30, 100), prose(31, 100)
+    near_copy = " ".join([*second[:99], "changed"])
+    rows = [(0, " ".join(first)), (0, " ".join(second)), (0, " ".join(second)), (1, near_copy), (2, ""), (2, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near.keep_one_each(docs).collect())) == sorted({*rows} - {(1, near_copy)})
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in near.near_duplicates(docs).collect()) == [
+        (0, 0, 0), (0, 0, 1), (0, 0, 1), (1, 0, 1), (2, 2, 0), (2, 2, 0)]
+
+
 def test_every_link_is_counted(spark, monkeypatch):
     """Links within groups of near copies match brute force, whether or not a group fits in a block."""
     rng, rows = random.Random(5), []
