@@ -4,7 +4,7 @@ Every partition packs its own pieces best-fit first and emits the sequences
 that came out nearly full.  The others travel on as single items to fewer
 partitions, are packed again with what other partitions had left, and so on up
 a tree.  A task only ever sees lengths and keys, and never more of them than a
-fixed number, because the tree ends where merging no longer helps.
+fixed number, because sequences stay behind where merging no longer helps.
 """
 
 from __future__ import annotations
@@ -105,8 +105,9 @@ def pack_pieces(pieces: DataFrame, limit: int = 4096, slack: float = 0.002, fan_
 
     Sequences with at most ``slack`` of their room left are final after each
     round; the rest are merged with those of other partitions, ``fan_in`` to
-    one, until one partition is left or a round saves less than one in a
-    hundred.  Returns piece_key, sequence_id and offset.
+    one, until one partition is left.  When a round saves less than one in a
+    hundred, only sequences that are at most half full travel on, as any two of
+    them fit together.  Returns piece_key, sequence_id and offset.
     """
     bins = pieces.select(F.array(F.struct("piece_key", "length")).cast(_BIN).alias("members"))
     done, parts = [], max(1, bins.rdd.getNumPartitions())
@@ -115,7 +116,10 @@ def pack_pieces(pieces: DataFrame, limit: int = 4096, slack: float = 0.002, fan_
         packed = staged(bins.mapInArrow(_merge(limit), f"members {_BIN}, filled long"), "packing")
         full = F.col("filled") >= limit * (1 - slack)
         count = packed.filter(~full).count()
-        if parts == 1 or count <= 1 or (before is not None and count > 0.99 * before):
+        if parts == 1 or (before is not None and count > 0.99 * before):
+            full = F.col("filled") > limit // 2
+            count = packed.filter(~full).count()
+        if count <= 1:
             done.append(packed)
             break
         done.append(packed.filter(full))

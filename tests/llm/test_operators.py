@@ -256,6 +256,15 @@ def test_packing_places_every_token_once(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_nearly_empty_sequences_of_all_partitions_meet(spark):
+    """Sixteen partitions of pieces that fill a sequence almost alone, and one small piece each."""
+    lengths = ([950] * 100 + [60]) * 16
+    pieces = spark.sparkContext.parallelize(list(enumerate(lengths)), 16).toDF("piece_key long, length long")
+    placed = packing.pack_pieces(pieces, 1000, fan_in=2)
+    assert placed.count() == len(lengths)
+    assert placed.select("sequence_id").distinct().count() <= 1600 + 2
+
+
 def test_token_tables_and_transducer_agree_with_the_library(texts):
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(4)
     odd = ["".join(rng.choice(" \n\t'.sSreLl<|>09éÉßñ\xa0́ x") for _ in range(rng.randint(1, 60))) for _ in range(2000)]
