@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, licences, near, nearest, packing, passages, quality, sharding, training_order, warc
+from cellar.llm import (
+    bpe, filter_audit, licences, near, nearest, packing, passages, quality, sharding, spelling, training_order, warc)
 from cellar.llm.storage import staged
 from cellar.sources.tables import table_path
 
@@ -70,3 +71,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Where every sequence of every document lies in the shuffled training files."""
     return training_order.write_training_shards(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source of documents, what five filters remove in each order of applying them."""
+    failures = filter_audit.document_failures(_table(spark, folder, "documents"), part="source")
+    return filter_audit.filter_interactions(failures, _table(spark, folder, "labels"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with the more frequent word that each is a variant of."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
