@@ -36,6 +36,7 @@ LONG_TEXT = 1 << 20
 #: Bytes of a text by which ranges are formed; the next length is for ranges that come out too large.
 PREFIXES = (16, 128, 1024, 8192)
 MOST_WIDE = 1000
+LEAST_WIDE = 1 << 20
 
 
 def text_failures(text: bytes) -> int:
@@ -179,7 +180,7 @@ def _with_ranges(texts: DataFrame) -> DataFrame:
     ranges, spread = texts, F.lit(0).cast("long")
     for length in (*PREFIXES[1:], None):
         wide = ranges.groupBy("start").agg(F.sum("size").alias("bytes")).filter(
-            F.col("bytes") > max(total // MOST_WIDE, TRIE_BYTES // 2)).select("start", F.lit(True).alias("wide"))
+            F.col("bytes") > max(total // MOST_WIDE, LEAST_WIDE)).select("start", F.lit(True).alias("wide"))
         wide = staged(wide, "common-beginnings")
         if wide.isEmpty():
             break

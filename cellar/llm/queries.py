@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm import (
-    bpe, filter_audit, licences, near, nearest, packing, passages, quality, sharding, spelling, training_order, warc)
+    bpe, filter_audit, licences, near, nearest, packing, passages, quality, sharding, spelling, superminhash,
+    training_order, warc)
 from cellar.llm.storage import staged
 from cellar.sources.tables import table_path
 
@@ -82,3 +83,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The words of all documents with the more frequent word that each is a variant of."""
     return spelling.spelling_variants(_table(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates, and whether it is the one to keep."""
+    return superminhash.near_duplicate_components(_table(spark, folder, "documents"), percent=85)
