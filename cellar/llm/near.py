@@ -35,6 +35,7 @@ STEP = 12
 TOLERANCE = 0.0001
 BLOCK = 1000
 BLOCK_BYTES = 8_000_000
+FILTER_BUCKETS = 1 << 20
 _RANDOM = np.random.default_rng(20260801)
 _FACTORS = _RANDOM.integers(1 << 31, dtype=np.uint32, size=HASHES) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(1 << 32, dtype=np.uint32, size=HASHES)
@@ -344,7 +345,11 @@ def _classified(docs: DataFrame, threshold: float, count_links: bool) -> tuple[D
 
     probable = staged(_probable(pairs, single, threshold), "probable")
     involved = staged(single.select("class", "doc_id", "text_key").join(weighed.select("class").distinct(), "class"), "involved")
-    texts = staged(rows.join(involved, ["doc_id", "text_key"]).select("class", "text").dropDuplicates(["class"]), "texts")
+    # Most texts have no candidate.  A table of at most FILTER_BUCKETS numbers keeps them from moving.
+    bucket = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(FILTER_BUCKETS)).cast("int")
+    buckets = F.broadcast(involved.select(bucket.alias("bucket")).distinct())
+    candidates = rows.withColumn("bucket", bucket).join(buckets, "bucket", "left_semi")
+    texts = staged(candidates.join(involved, ["doc_id", "text_key"]).select("class", "text").dropDuplicates(["class"]), "texts")
     links = staged(_verified(probable, texts, threshold), "near-links")
     roots = components(links)
 

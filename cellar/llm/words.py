@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1_000_000
+LONG_SPAN = 512
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WINDOW_BASE = 0xD6E8FEB86659FD93 | 1
 _SPACE = np.zeros(256, dtype=bool)
@@ -84,7 +86,11 @@ class Texts:
         """Hashes of byte ranges, equal for equal bytes."""
         ups, downs = powers(_BASE, len(self.bytes) + 1)
         sums = _sums((self.bytes + np.uint64(1)) * ups[: len(self.bytes)])
-        return mix((sums[ends] - sums[starts]) * downs[starts] + (ends - starts).astype(np.uint64))
+        hashes = mix((sums[ends] - sums[starts]) * downs[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():  # patterned long ranges could share such a sum
+            digest = blake2b(self.bytes[starts[i]: ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes
 
     def words(self) -> np.ndarray:
         return self.spans(self.starts, self.ends)
