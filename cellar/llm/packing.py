@@ -46,6 +46,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 4096, en
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                   names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        table.shrink()
 
     thin = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return thin.mapInArrow(run, PIECES.rpartition(",")[0]).withColumn("piece_key", F.monotonically_increasing_id())

@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 MAX_PIECES = 600_000
@@ -85,24 +87,45 @@ class PieceTable(dict):
         return b"".join(found)
 
 
+class SteadyTable(PieceTable):
+    """A table that keeps the first pieces it meets, which are the frequent ones, when it is full.
+
+    Later pieces are encoded each time.
+    """
+
+    def __missing__(self, piece: str | bytes) -> bytes:
+        ids = self.encode(piece)
+        if len(self) < self.most:
+            self[piece] = ids
+        return ids
+
+    def ids(self, pieces: list) -> bytes:
+        return b"".join(map(self.__getitem__, pieces))
+
+    def shrink(self, most: int = 30_000) -> None:
+        """Keep the first ``most`` pieces only, so that an idle process holds little memory."""
+        kept = dict(islice(self.items(), most))
+        self.clear()
+        self.update(kept)
+
+
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
-def word_table(path: str) -> PieceTable:
+def word_table(path: str) -> SteadyTable:
     """Table for a lower-case tokenizer that drops white space; its pieces are words in UTF-8."""
     tokenizer = load_tokenizer(path)
     model = tokenizer.model
-    tokens = PieceTable(lambda token: _as_bytes([t.id for t in model.tokenize(as_letters(token))]), MAX_WORDS)
 
     def encode(word: bytes) -> bytes:
         text = word.decode()
         if _PLAIN_WORD.fullmatch(text) and "<|" not in text:
-            return tokens.ids(_WORD_TOKENS.findall(text.lower()))
+            return _as_bytes([t.id for token in _WORD_TOKENS.findall(text.lower()) for t in model.tokenize(as_letters(token))])
         return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    return PieceTable(encode, MAX_WORDS)
+    return SteadyTable(encode, MAX_WORDS)
 
 
 def word_ids(table: PieceTable, text: str | None) -> bytes:
@@ -147,3 +170,30 @@ def spaced_ids(table: PieceTable, text: str | None) -> bytes:
     """Ids of a text under ``piece_table``; NULL has none."""
     text = text or ""
     return table.ids(_SPACED.findall(text)) if len(text) < 1 << 18 else table.all_ids(spaced_pieces(text))
+
+
+#: How byte-level vocabularies of this kind split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a whole text to its ids under a byte-level vocabulary.
+
+    The ids of the vocabulary must follow the order of its merges.
+    """
+    tokenizer = load_tokenizer(path)
+    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    ranks = {bytes(byte_of[x] for x in token): i
+             for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            ids = encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # its pattern gives up on very long runs of white space
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4")
+
+    return encode

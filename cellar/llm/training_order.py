@@ -18,27 +18,24 @@ from pyspark.sql import functions as F
 
 from cellar.llm.permutation import permuted
 from cellar.llm.storage import committed_file, file_system, staged
-from cellar.llm.tokens import load_tokenizer, piece_table, spaced_ids
+from cellar.llm.tokens import load_tokenizer, text_encoder
 from cellar.session import new_run_dir
 
-_tables: dict[str, object] = {}
-
-
-def _table(path: str):
-    if path not in _tables:
-        _tables[path] = piece_table(path)
-    return _tables[path]
+#: Bytes of text that make up a token at least, on average; only sizes of files depend on it.
+BYTES_PER_TOKEN = 3
+#: Numbers before the permutation stay below this.
+MOST_PLACES = 1 << 62
 
 
 def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: int, width: int) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into sequences of ``length``, the last filled up with it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(tokenizer_path)
+        encode = text_encoder(tokenizer_path)
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(spaced_ids(table, text.as_py()), dtype="<u4").astype(f"<u{width}")
+                ids = encode(text.as_py() or "").astype(f"<u{width}")
                 n = len(ids) // length + 1
                 filled = np.full(n * length, end_id, dtype=f"<u{width}")
                 filled[: len(ids)] = ids
@@ -85,18 +82,23 @@ def write_training_shards(docs: DataFrame, folder: str | None = None, tokenizer_
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    low, high, longest, total = docs.agg(
-        F.min("doc_id"), F.max("doc_id"), F.max(size), F.sum(size.cast("long"))).first()
+    low, high, longest, sequences = docs.agg(
+        F.min("doc_id"), F.max("doc_id"), F.max(size), F.sum(F.floor(size / (BYTES_PER_TOKEN * length)) + 1)).first()
     low, high = low or 0, high or 0
     pieces = (longest or 0) // length + 1  # a token has a byte at least
     places = (high - low + 2) * pieces
-    shards = max(1, -(-(total or 0) // shard_bytes))
-    number = (F.coalesce("doc_id", F.lit(high + 1)) - low) * pieces + F.col("piece")
+    if places <= MOST_PLACES and high < MOST_PLACES:
+        document = F.coalesce("doc_id", F.lit(high + 1)) - low
+    else:  # ids all over the 64-bit range: hashes that coincide share a place
+        document = F.pmod(F.xxhash64("doc_id"), F.lit(MOST_PLACES // pieces))
+        places = MOST_PLACES // pieces * pieces
+    shards = max(1, -(-(sequences or 0) * length * width // shard_bytes))
+    number = document * pieces + F.col("piece")
     ordered = (
         token_sequences(docs, path, length, end_id, width)
         .withColumn("order", permuted(number, places, key))
         .withColumn("shard", F.expr(f"cast(order div {-(-places // shards)} as int)"))
-        .repartitionById(shards, F.col("shard")).sortWithinPartitions("order", "length")
+        .repartitionById(shards, F.col("shard")).sortWithinPartitions("order", "doc_id", "length")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellar.llm import bpe, licences, near, nearest, packing, passages, quality, sharding, training_order, warc
 from cellar.llm.permutation import permuted
-from cellar.llm.tokens import load_tokenizer, spaced_ids, piece_table, word_ids, word_table
+from cellar.llm.tokens import load_tokenizer, piece_table, spaced_ids, text_encoder, word_ids, word_table
 from cellar.llm.words import Texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -235,6 +235,22 @@ def test_repeated_passages_match_brute_force(docs, no_docs, texts):
     assert passages.remove_repeats(no_docs).columns == no_docs.columns
 
 
+def patterned_words() -> tuple[str, str]:
+    """Two made-up words of 2,048 characters whose polynomial hashes modulo 2**64 are equal for any odd base."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+def test_patterned_words_and_lines_differ(spark):
+    first, second = patterned_words()
+    words = prose(60, 49)
+    rows = [(1, " ".join([*words, first])), (2, " ".join([*words, second])), (3, f"{first}\n{second}\n{first}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["n_removed"] for r in passages.passage_report(docs).collect()} == {0}
+    assert {r["doc_id"]: r["n"] for r in quality.with_measures(docs, "m").select("doc_id", F.col("m.n_dup_lines").alias("n")).collect()} == {
+        1: 0, 2: 0, 3: 1}
+
+
 def test_packing_places_every_token_once(docs, no_docs, texts):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     tokenizer, limit = load_tokenizer(path), 512
@@ -299,6 +315,23 @@ def test_training_shards_hold_every_sequence_in_order(docs, no_docs, tmp_path):
     assert training_order.write_training_shards(no_docs, str(tmp_path / "none")).count() == 0
 
 
+def test_training_shards_take_any_ids_and_spread_short_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(-2**63, "a"), (2**63 - 1, "b"), (0, None), (None, "c")], "doc_id long, text string")
+    rows = training_order.write_training_shards(docs, str(tmp_path / "wide")).collect()
+    assert sorted(r["slot"] for r in rows) == [0, 1, 2, 3] and {r["doc_id"] for r in rows} == {-2**63, 2**63 - 1, 0, None}
+    empty = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    rows = training_order.write_training_shards(empty, str(tmp_path / "empty"), shard_bytes=200_000).collect()
+    assert len({r["shard"] for r in rows}) == 11 and len(rows) == 2000
+
+
+def test_whole_texts_have_the_ids_of_the_library():
+    path, rng = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", random.Random(5)
+    encode, library = text_encoder(path), load_tokenizer(path)
+    odd = ["".join(rng.choice(" \n\t'.sSreLl<|>09éÉßñ\xa0 x日本") for _ in range(rng.randint(0, 60))) for _ in range(3000)]
+    for text in [*odd, "", " " * 300_000 + "x", "a <|endoftext|> b"]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_archives_come_back_as_written(spark):
     pages = [(1, "u", "<p>é</p>"), (2, "u\r\nX: y", "<p>é</p>"), (3, None, None), (4, "v", ""), (5, "w", "x" * 300_000),
              (6, "w", "\r\n\r\n"), (6, "w", "\r\n\r\n"), (None, "n", "only"), (None, "n", "<p>é</p>")]
