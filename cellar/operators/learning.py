@@ -13,11 +13,8 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    ElementwiseProduct, HashingTF, StandardScaler, StringIndexer, VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -223,31 +220,25 @@ def segment_features(puts: DataFrame, families: list[str]) -> DataFrame:
     )
 
 
-def segment_customers(features: DataFrame, k: int = 8, seed: int = 7, city_weight: float = 0.5,
-                      city_buckets: int = 1 << 16):
-    """K-means segments over standardised mix and frequency plus a weighted city indicator.
+def segment_customers(features: DataFrame, k: int = 8, seed: int = 7, city_weight: float = 0.5, city_width: int = 32):
+    """K-means segments over standardised mix and frequency plus a weighted city.
 
-    The city enters as one of ``city_buckets`` hashed indicators, so the
-    vector width is fixed however many cities exist and no list of cities
-    is gathered on the driver.  Returns ``(segments, model, vectors)``;
-    segments hold the features and ``segment``; ``vectors`` carries the
-    exact vectors the model saw.
+    A city enters as a vector of ``city_width`` signs taken from its hash.  Any two
+    cities are about equally far apart, vectors and centres stay short however many
+    cities exist, and no list of cities is gathered on the driver.  Returns
+    ``(segments, model, vectors)``; segments hold the features and ``segment``;
+    ``vectors`` carries the exact vectors the model saw.
     """
     share_cols = [c for c in features.columns if c.startswith("share_")]
-    base = (
-        features.withColumn("log_puts", F.log1p("puts"))
-        .withColumn("log_rate", F.log1p("writes_per_active_day"))
-        .withColumn("_city_tokens", F.array(F.coalesce(F.col("city"), F.lit("")).alias("c")))
-    )
+    city, size = F.xxhash64(F.coalesce("city", F.lit(""))), city_weight / city_width ** 0.5
+    signs = {f"_city_{i}": F.when(F.getbit(city, F.lit(i)) == 1, size).otherwise(-size) for i in range(city_width)}
+    base = features.withColumns(
+        {"log_puts": F.log1p("puts"), "log_rate": F.log1p("writes_per_active_day"), **signs})
     numeric = VectorAssembler(inputCols=share_cols + ["log_puts", "log_rate"], outputCol="_numeric")
     assembled = numeric.transform(base)
     scaled = StandardScaler(inputCol="_numeric", outputCol="_scaled", withMean=True, withStd=True)
     with_scaled = scaled.fit(assembled).transform(assembled)
-    hashed = HashingTF(inputCol="_city_tokens", outputCol="_city_vec", numFeatures=city_buckets,
-                       binary=True).transform(with_scaled)
-    weighted = ElementwiseProduct(scalingVec=Vectors.dense([city_weight] * city_buckets),
-                                  inputCol="_city_vec", outputCol="_city_w").transform(hashed)
-    vectors = VectorAssembler(inputCols=["_scaled", "_city_w"], outputCol="features").transform(weighted)
+    vectors = VectorAssembler(inputCols=["_scaled", *signs], outputCol="features").transform(with_scaled).drop(*signs)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40).fit(vectors)
     out = model.transform(vectors).select(*features.columns, F.col("segment").cast("int").alias("segment"))
     return out, model, vectors

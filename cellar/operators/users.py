@@ -240,6 +240,19 @@ def apply_changes(base: DataFrame, changes: DataFrame, start_id: int | None = No
     return evaluate_changes(base, checkpointed(change_kinds(changes)), start)["table"]
 
 
+def net_changes(base: DataFrame, changes: DataFrame, start_id: int) -> tuple[DataFrame, int]:
+    """What ``changes`` amount to: the final state of every id that they touch, and the number of inserts.
+
+    Rows hold ``id, name, age`` and ``live``, which is 0 where the id no longer exists.
+    """
+    kinds = checkpointed(change_kinds(changes))
+    result = evaluate_changes(base, kinds, start_id)
+    touched = result["outcomes"].filter(F.col("outcome").isin("created", "updated", "deleted")).select("id").distinct()
+    final = result["table"].select(*USER_COLUMNS, F.lit(1).alias("live"))
+    net = checkpointed(touched.join(final, "id", "left").select(*USER_COLUMNS, F.coalesce("live", F.lit(0)).alias("live")))
+    return net, kinds.filter(F.col("kind") == "insert").count()
+
+
 def user_versions(base: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
     """Every state that each user ever had: ``id, name, age, valid_from, valid_to``.
 

@@ -49,8 +49,9 @@ FROM ({PRESENT_CELLS_SQL}) GROUP BY row_key
 def family_table_describe(spark: SparkSession, folder: str) -> DataFrame:
     """The families of the table ``customer_activity``, read from the catalog.
 
-    Where the catalog has no such table, or one with other families than
-    ``folder`` declares, the table is first defined anew, without rows.
+    Where the catalog has no such table, or one with other families than ``folder``
+    declares, the declared table is defined without rows under a name of its own and
+    described instead.  A stored table is never touched.
     """
     fams = families(spark, folder)
     if spark.catalog.tableExists(f"{ACTIVITY_DB}.{ACTIVITY_TABLE}"):
@@ -58,9 +59,9 @@ def family_table_describe(spark: SparkSession, folder: str) -> DataFrame:
         if sorted(r["family"] for r in found.collect()) == fams:
             return found
     columns = ", ".join(["row_key STRING", *[f"`{f}` MAP<STRING, STRING>" for f in fams]])
-    create_family_table(spark, ACTIVITY_DB, ACTIVITY_TABLE, spark.createDataFrame([], columns),
-                        new_run_dir(spark, "family_table_describe"))
-    return table_families(spark, ACTIVITY_DB, ACTIVITY_TABLE)
+    declared = f"{ACTIVITY_TABLE}_declared"
+    create_family_table(spark, ACTIVITY_DB, declared, spark.createDataFrame([], columns), new_run_dir(spark, "family_table_describe"))
+    return table_families(spark, ACTIVITY_DB, declared).withColumn("table_name", F.lit(ACTIVITY_TABLE))
 
 
 FAMILY_TABLE_DESCRIBE_SQL = """

@@ -17,6 +17,11 @@ backtracking.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +73,18 @@ def csv_line(columns: list[str]) -> Column:
 
 
 def write_export(records: DataFrame, folder: str) -> None:
-    """Write the CSV records in the column ``line`` as text files; every file with records begins with the header."""
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the task, which writes one file
-    text = F.when(place == 0, F.concat(F.lit(f"{HEADER}\n"), F.col("line"))).otherwise(F.col("line"))
-    records.select(text.alias("value")).write.option("maxRecordsPerFile", 0).text(folder)
+    """Write the CSV records in the column ``line`` as text files, each beginning with the header."""
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task writes one file; the first task writes one even without records.
+        first = next((b for b in batches if b.num_rows), None)
+        if first is not None or TaskContext.get().partitionId() == 0:
+            yield pa.record_batch({"value": pa.array([HEADER])})
+        for batch in [] if first is None else chain([first], batches):
+            yield pa.record_batch({"value": batch.column(0)})
+
+    lines = records.select(F.col("line").alias("value")).mapInArrow(with_header, "value string")
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def parse_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:

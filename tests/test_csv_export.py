@@ -22,3 +22,13 @@ def test_written_exports_load_again(spark, scratch):
     landed = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
     loaded = activity_records(spark.createDataFrame(landed, "file_name STRING, line_no BIGINT, line STRING"))
     assert rows(loaded.select(*RECORD_FIELDS)) == rows(view.replace("", None))
+
+
+def test_every_file_begins_with_the_header(spark, scratch):
+    """Also where the first tasks have no records, or none has."""
+    record = spark.createDataFrame([("K1,a,b,c,d,e",)], "line STRING")
+    for name, records in {"late": record.limit(0).unionAll(record), "none": record.filter("line = 'x'")}.items():
+        write_export(records, f"{scratch}/{name}")
+        texts = [p.read_text() for p in Path(scratch, name).glob("part-*")]
+        assert texts and all(text.startswith(f"{HEADER}\n") for text in texts)
+        assert sum(text.count("\n") - 1 for text in texts) == (name == "late")

@@ -80,6 +80,7 @@ CASES = {
     "activity_export_reconcile": (csv.activity_export_reconcile, csv.ACTIVITY_EXPORT_RECONCILE_SQL),
     "jdbc_read": (jdbc.jdbc_read, jdbc.JDBC_READ_SQL),
     "jdbc_append": (jdbc.jdbc_append, users.USERS_INSERT_SQL),
+    "jdbc_apply_changes": (jdbc.jdbc_apply_changes, users.USERS_APPLY_CHANGES_SQL),
 }
 ORDERED = {"family_scan_ordered", "top_purchased_products", "top_active_customers"}
 
@@ -134,3 +135,13 @@ def test_described_families_follow_the_folder(spark, small, scratch):
     assert described(small) == {"activity", "profile"}
     assert described(scratch) == {"activity", "notes", "profile"}
     assert described(small) == {"activity", "profile"}
+
+
+def test_describing_other_families_keeps_the_stored_rows(spark, small, scratch):
+    """A made-up folder that declares one more family than the stored table has."""
+    stored = views.family_table_create(spark, small).count()
+    spark.createDataFrame([("customer_activity", f) for f in ("profile", "activity", "extra")],
+                          "table_name STRING, family STRING").write.parquet(f"{scratch}/family_defs.parquet")
+    found = {tuple(r) for r in views.family_table_describe(spark, scratch).collect()}
+    assert found == {("customer_activity", f) for f in ("profile", "activity", "extra")}
+    assert spark.table("customer_db.customer_activity").count() == stored > 0
