@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,15 +80,18 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for series in texts:
-        batch = pa.record_batch({"text": pa.array(series, pa.large_string())})
-        parts = [pd.DataFrame(measure(Texts(part.column(0)))) for part in slices(batch)]
-        yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=MEASURES, dtype="int64")
+def _measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Measures of arrays of texts, slice by slice, without copies of the texts."""
+    names = [pa.field(m, pa.int64()) for m in MEASURES]
+    for column in texts:
+        parts = [measure(Texts(part.column(0))) for part in slices(pa.record_batch({"text": column}))]
+        found = [np.concatenate([part[m] for part in parts]) if parts else np.zeros(0, np.int64) for m in MEASURES]
+        yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in found], fields=names)
+    pa.default_memory_pool().release_unused()
 
 
 # Called nondeterministic so that Spark does not repeat it below a filter on its result.
-_measure_once = F.pandas_udf(
+_measure_once = F.arrow_udf(
     _measures, T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])).asNondeterministic()
 
 
@@ -193,21 +195,32 @@ def judge(docs: DataFrame, least: float = 0.5, rules: list[Rule] | None = None)
 
 def judge_measured(measured: DataFrame, least: float = 0.5, rules: list[Rule] | None = None) -> DataFrame:
     """As ``judge`` for documents that have their measures already; their texts are not needed."""
+    failed, chance, kept = verdicts(measured, least, rules)
+    return measured.withColumns({"base_failed": failed, "good_probability": chance, "kept": kept})
+
+
+def verdicts(measured: DataFrame, least: float = 0.5, rules: list[Rule] | None = None, name: str = "measures") -> tuple[Column, Column, Column]:
+    """Whether a document fails the base checks, how probably it is good, and whether it is kept.
+
+    The votes are counted over ``measured``, which has the measures in the column ``name``.
+    """
     rules = RULES if rules is None else rules
-    votes = measured.filter(~base_failed()).groupBy(vote_pattern(rules).alias("pattern")).count()
+    failed, pattern = base_failed(name), vote_pattern(rules, name)
+    votes = measured.filter(~failed).groupBy(pattern.alias("pattern")).count()
     found = posteriors({r["pattern"]: r["count"] for r in votes.collect()}, len(rules))  # at most 3**rules rows
-    failed = base_failed()
     chance = F.lit(0.0)
     if found:
         table = F.create_map(*[F.lit(x) for p, q in found.items() for x in (p, q)])
-        chance = F.when(failed, 0.0).otherwise(F.coalesce(F.element_at(table, vote_pattern(rules)), F.lit(0.0)))
-    return (
-        measured.withColumn("base_failed", failed).withColumn("good_probability", chance)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("good_probability") >= least))
-    )
+        chance = F.when(failed, 0.0).otherwise(F.coalesce(F.element_at(table, pattern), F.lit(0.0)))
+    return failed, chance, ~failed & (chance >= least)
 
 
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that ``judge`` keeps, with their own columns only."""
-    kept = judge(docs.select(F.struct("*").alias("__doc"), F.col("text")), least).filter("kept")
-    return kept.select("__doc.*")
+    """The documents that ``judge`` keeps, with their own columns only.
+
+    Repeated rows are judged alike.  Columns of any name pass through unchanged.
+    """
+    name = "__quality_measures"
+    measured = with_measures(docs, name)
+    *_, kept = verdicts(measured, least, name=name)
+    return measured.filter(kept).select(docs.columns)

@@ -15,23 +15,35 @@ from cellar.llm.storage import staged
 from cellar.sources.tables import table_path
 
 
+BATCH_ROWS = 1000
+
+
+def hand_over_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python workers by the thousand; Spark's default of ten thousand suits short rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
+    hand_over_small_batches(spark)
     return quality.keep_good(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near-duplicates."""
+    hand_over_small_batches(spark)
     return near.keep_one_each(docs)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages out of texts that an earlier document already has."""
+    hand_over_small_batches(spark)
     return passages.remove_repeats(docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the texts and pack them into training sequences."""
+    hand_over_small_batches(spark)
     return packing.pack_documents(docs)
 
 
