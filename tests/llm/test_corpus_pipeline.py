@@ -17,7 +17,9 @@ def test_each_decision_takes_effect(spark, scratch):
     texts = {i: " ".join(prose(10 + i, 120)) for i in range(60)}
     texts |= {100: " ".join(base), 101: " ".join([*base[:99], "changed", *base[100:]]), 102: " ".join(base),
               110: " ".join(prose(3, 90) + shared), 111: " ".join(prose(4, 90) + shared),
-              120: "too short", 121: None, 122: "", 123: " ".join(w + " ###" for w in prose(5, 100))}
+              120: "too short", 121: None, 122: ""}
+    # The rules learn from the corpus what junk is, so there must be more than one such text.
+    texts |= {200 + i: " ".join(w + " ###" for w in prose(200 + i, 60)) for i in range(15)}
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch}/documents.parquet")
