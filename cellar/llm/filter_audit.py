@@ -36,7 +36,7 @@ LONG_TEXT = 1 << 20
 #: Bytes of a text by which ranges are formed; the next length is for ranges that come out too large.
 PREFIXES = (16, 128, 1024, 8192)
 MOST_WIDE = 1000
-LEAST_WIDE = 1 << 20
+LEAST_WIDE = 8 << 20
 
 
 def text_failures(text: bytes) -> int:
