@@ -36,15 +36,28 @@ EQUIVALENT_SPELLINGS = [
 
 #: How license wording goes on after a copyright statement.
 _WORDING = (
-    r"(?<!\S)(?:permission\s(?:is|to\suse)|redistributions?\s(?:and\suse|of)|everyone\sis\spermitted"
-    r"|this\s(?:software|program|library|package|source\scode|file|work|license)\s(?:is|comes|and)"
-    r"|(?:licensed|released|distributed)\sunder|use\sof\sthis\ssource\scode|gnomovision\scomes|contributor\ss)(?!\S)"
+    r"(?<!\S)(?i:permission\s(?:is|to\suse)|redistributions?\s(?:and\suse|of)|everyone\sis\spermitted"
+    r"|this\s(?:software|program|library|package|source\scode|file|work|licen[cs]e)\s(?:is|comes|and)"
+    r"|(?:licen[cs]ed|released|distributed)\sunder|use\sof\sthis\ssource\scode|gnomovision\scomes|contributor\ss)(?!\S)"
 )
 #: "Copyright (c)", "Copyright 2020" or "(c) 2020"; "copyright notice" and the like are wording.
-_STATEMENT = r"(?<!\S)(?:copyright\s(?:c|\d{4}|yyyy)|c\s(?:copyright|\d{4}))(?!\S)"
-_STATEMENT_AND_HOLDER = rf"{_STATEMENT}(?:[\s\S]{{0,300}}?(?={_WORDING}|{_STATEMENT})|[^\n]*)"
-#: A title, and a copyright statement with no more than a holder, before the first wording.
-_TITLE = rf"^(?:[a-z0-9 ]{{0,40}}(?<!\S)license (?:[a-z0-9]+ ){{0,3}}?)?(?:copyright .{{1,300}}?)?(?={_WORDING})"
+_STATEMENT = r"(?<!\S)(?i:copyright\s(?:c|\d{4}|yyyy)|c\s(?:copyright|\d{4}))(?!\S)"
+#: A word of a holder's name: a capital or digit begins it, or it is one that joins or stands for names.
+_NAME = (
+    r"(?:[\p{Lu}\d]\S*+|https?\s\S++(?:\s\S++){0,2}?\s(?:org|com|net|io|edu)(?!\S)"
+    r"|(?:and|or|of|the|for|by|its|in|de|la|van|von|der|den|et|al|c|others?|contributors?|authors?|copyright|owners?"
+    r"|holders?|names?|year|yyyy|all|rights|reserved)(?!\S))"
+)
+#: The holder's name before known wording, on any line; then one in small letters; else a name on the same line.
+_HOLDER = (
+    rf"(?:(?:\s{_NAME}){{0,24}}?(?=\s(?:{_WORDING}|{_STATEMENT}))"
+    rf"|(?:\s[^\p{{Lu}}\s]++){{1,6}}?(?=\s{_WORDING})|(?: {_NAME}){{0,24}})"
+)
+#: A title, and a copyright statement without a year, before the first wording.
+_TITLE = (
+    rf"^\s*(?i:[a-z0-9\s]{{0,40}}(?<!\S)licen[cs]e\s+(?:[a-z0-9]+\s+){{0,3}}?)?"
+    rf"(?:(?i:copyright)(?:\s{_NAME}){{1,24}}?\s)?(?={_WORDING})"
+)
 _PARTIES = r"(?<!\S)(neither the names? of|software is provided by|in no event shall) .{1,150}? (nor the names|as is|be liable)(?!\S)"
 
 
@@ -54,19 +67,19 @@ def canonical(text: Column) -> Column:
     Lower-cases it, turns every run of other characters than letters and digits
     into one space, settles equivalent spellings and drops copyright statements,
     a title before the wording, and the names of the parties in disclaimers.  A
-    copyright statement ends where license wording begins, on whatever line that
-    is; before wording of an unknown kind it ends with its line.  NULL counts as
-    empty.
+    copyright statement is its years and the holder's name, on whatever lines they
+    are; prose after it stays.  Every e-mail address counts as the same name.
+    NULL counts as empty.
     """
-    text = F.lower(F.coalesce(text, F.lit("")))
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\s<>@]++@[^\s<>@]+", "Email")
     text = F.replace(F.replace(text, F.lit("&"), F.lit(" and ")), F.lit("©"), F.lit(" c "))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    text = F.regexp_replace(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), _STATEMENT_AND_HOLDER, "")
-    text = F.regexp_replace(text, r"[ \n]+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), _STATEMENT + _HOLDER, "")
+    text = F.lower(F.regexp_replace(F.regexp_replace(text, _TITLE, ""), r"[ \n]+", " "))
     text = F.trim(F.regexp_replace(text, "(?:all rights reserved ?)+", ""))
     for other, kept in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(kept))
-    return F.trim(F.regexp_replace(F.regexp_replace(text, _TITLE, ""), _PARTIES, "$1 $2"))
+    return F.trim(F.regexp_replace(text, _PARTIES, "$1 $2"))
 
 
 def digest(text: Column) -> Column:

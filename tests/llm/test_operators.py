@@ -129,12 +129,27 @@ def test_licenses_are_found_whatever_their_line_breaks(spark):
             rows.append((len(rows), copy))
     for line in ("Copyright Ann Example and others", "\u00a9 2020 Ann Example", "Copyright (c) 2019 A\nCopyright (c) 2020 B\nAll rights reserved."):
         text = known.filter("license = 'MIT'").first()["text"].replace("Copyright (c) <year> <copyright holders>", line)
-        expected[len(rows)] = "MIT"
-        rows.append((len(rows), text))
+        for copy in (text, text[text.index(line):], "The MIT Licence\n\n" + text[text.index(line):]):
+            expected[len(rows)] = "MIT"
+            rows.append((len(rows), copy))
     found = licences.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
     assert {r["doc_id"]: r["license"] for r in found} == expected
 
 
+def test_prose_after_a_copyright_statement_stays(spark):
+    """Invented texts: prose between a statement and a one-line notice, and copies with only a holder's name there."""
+    notice = "Released under the MIT License."
+    prose = "This chapter tells how the ferry left Oslo in the rain and came back. "
+    texts = [f"Copyright 2020 A. Writer. {prose}{notice}", f"Copyright 2020 A. Writer. {prose * 20}\n{notice}",
+             f"Copyright 2020 A. Writer.\n{prose}\n{notice}", f"Copyright A. Writer. {prose}{notice}",
+             f"Copyright 2020 A. Writer. The ferry left. {notice}",
+             f"Copyright 2020 A. Writer <a.writer@example.org>\n{notice}", f"copyright 2020 ann writer\n{notice.lower()}",
+             f"COPYRIGHT (C) 2020 ANN WRITER. {notice.upper()}", f"\u00a9 2020 Ann Writer and others. {notice}"]
+    found = licences.find_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.known_licenses(spark))
+    assert {r["doc_id"] for r in found.collect() if r["license"] == "MIT-notice"} == {5, 6, 7, 8}
+
+
 def test_copyright_statements_before_unknown_wording_end_with_their_line(spark):
     known = spark.createDataFrame([("own", "Copyright 2020 A\n\nDo as you like.")], "license string, text string")
     docs = spark.createDataFrame([(1, "Copyright 2021 B C\nDo as\nyou like."), (2, "Copyright 2021 B\nDo not.")], "doc_id long, text string")
