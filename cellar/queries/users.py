@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.operators import similar as S
 from cellar.operators import users as U
 from cellar.plans.catalog import save_table
 from cellar.plans.users_job import apply_change_log, apply_request_log, request_outcomes
@@ -227,6 +228,11 @@ USERS_AS_OF_SQL = ordered_changes_sql(CHANGE_KINDS_SQL.replace(
 )) + "SELECT * FROM final"
 
 
+def similar_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of the updated table who were probably entered more than once."""
+    return S.similar_users(users_apply_changes(spark, folder))
+
+
 def users_history_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store every state that each user ever had, with the changes that began and ended it."""
     out = new_run_dir(spark, "users_history_build")

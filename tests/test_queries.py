@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from cellar.queries import cells, csv, history, jdbc, users, views
+from cellar.queries import cells, csv, history, jdbc, journeys, repair, users, views
 
 CASES = {
     "cell_put": (cells.cell_put, cells.CELL_PUT_SQL),
@@ -78,6 +78,9 @@ CASES = {
     "product_purchase_funnel": (history.product_purchase_funnel, history.PRODUCT_PURCHASE_FUNNEL_SQL),
     "activity_csv_export": (csv.activity_csv_export, csv.ACTIVITY_CSV_EXPORT_SQL),
     "activity_export_reconcile": (csv.activity_export_reconcile, csv.ACTIVITY_EXPORT_RECONCILE_SQL),
+    "customer_retention": (journeys.customer_retention, journeys.CUSTOMER_RETENTION_SQL),
+    "row_key_repair": (repair.row_key_repair, repair.ROW_KEY_REPAIR_SQL),
+    "activity_typed_load": (repair.activity_typed_load, repair.ACTIVITY_TYPED_LOAD_SQL),
     "jdbc_read": (jdbc.jdbc_read, jdbc.JDBC_READ_SQL),
     "jdbc_append": (jdbc.jdbc_append, users.USERS_INSERT_SQL),
     "jdbc_apply_changes": (jdbc.jdbc_apply_changes, users.USERS_APPLY_CHANGES_SQL),
