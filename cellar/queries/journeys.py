@@ -51,3 +51,15 @@ def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
 def activity_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of constant daily rate per activity type; a new one begins where the rate changed lastingly."""
     return rate_changes(daily_type_counts(read_table(spark, folder, "cell_puts"), families(spark, folder)))
+
+
+CUSTOMER_SESSIONS_SQL = f"""
+WITH gaps AS (
+  SELECT row_key, client_ts, value,
+         coalesce(client_ts - lag(client_ts) OVER w > INTERVAL 30 MINUTE, TRUE)::INT AS begins, seq
+  FROM ({ACTIVITY_EVENTS_SQL}) WHERE client_ts IS NOT NULL WINDOW w AS (PARTITION BY row_key ORDER BY client_ts, seq)
+), numbered AS (SELECT *, sum(begins) OVER (PARTITION BY row_key ORDER BY client_ts, seq) AS session FROM gaps)
+SELECT row_key AS customer_id, min(client_ts) AS session_start, max(client_ts) AS session_end,
+       count(*)::BIGINT AS events, count(*) FILTER (WHERE value = 'PURCHASE')::BIGINT AS purchases
+FROM numbered GROUP BY row_key, session
+"""

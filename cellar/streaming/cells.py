@@ -141,38 +141,45 @@ def current_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly events
 
 
+def new_activity_events(spark: SparkSession, batch: DataFrame, families: list[str], seen_root: str,
+                        epoch: int) -> DataFrame:
+    """The activity events of a micro-batch that no earlier one brought, each once.
+
+    Repeated deliveries are recognised by seq.  Copies of a put carry the same
+    arrival batch, so the seqs already counted are kept per arrival batch
+    (``<seen_root>/epoch=<e>/batch_id=<b>``) and a micro-batch reads only the
+    arrival batches it carries.
+    """
+    events = (
+        valid_puts(batch, families)
+        .filter((F.col("family") == "activity") & (F.col("qualifier") == "type"))
+        .select("seq", "batch_id", "row_key", "value", "client_ts")
+        .dropDuplicates(["seq"])
+        .checkpoint()
+    )
+    arrival = [r["batch_id"] for r in events.select("batch_id").distinct().collect()]
+    fresh = events
+    seen = appended(spark, seen_root, "seq BIGINT, batch_id BIGINT", epoch)
+    if arrival and seen is not None:
+        counted = seen.filter(F.col("batch_id").isin(arrival)).select("seq")
+        fresh = events.join(counted, "seq", "left_anti")
+    fresh = fresh.checkpoint()
+    fresh.select("seq", "batch_id").write.partitionBy("batch_id").parquet(attempt_path(seen_root, epoch))
+    return fresh
+
+
 def hourly_event_handler(spark: SparkSession, families: list[str], out_dir: str
                          ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler counting activity events per device-clock hour and type.
 
-    Repeated deliveries are recognised by seq.  Copies of a put arrive in the
-    same arrival batch, so the seqs already counted are kept per arrival batch
-    (``seen/epoch=<e>/batch_id=<b>``) and a micro-batch reads only the arrival
-    batches it carries.  Late events simply add to their (re-opened) window.
+    Late events simply add to their (re-opened) window.
     """
     counts_table = VersionedTable(spark, f"{out_dir}/hourly")
-    seen_root = f"{out_dir}/seen"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if counts_table.committed(epoch):
             return
-        events = (
-            valid_puts(batch, families)
-            .filter((F.col("family") == "activity") & (F.col("qualifier") == "type"))
-            .select("seq", "batch_id", "value", "client_ts")
-            .dropDuplicates(["seq"])
-            .checkpoint()
-        )
-        arrival = [r["batch_id"] for r in events.select("batch_id").distinct().collect()]
-        fresh = events
-        seen = appended(spark, seen_root, "seq BIGINT, batch_id BIGINT", epoch)
-        if arrival and seen is not None:
-            counted = seen.filter(F.col("batch_id").isin(arrival)).select("seq")
-            fresh = events.join(counted, "seq", "left_anti")
-        fresh = fresh.checkpoint()
-        fresh.select("seq", "batch_id").write.partitionBy("batch_id").parquet(
-            attempt_path(seen_root, epoch)
-        )
+        fresh = new_activity_events(spark, batch, families, f"{out_dir}/seen", epoch)
         add = (
             fresh.filter(F.col("client_ts").isNotNull())
             .groupBy(F.window("client_ts", "1 hour").getField("start").alias("window_start"),
