@@ -20,7 +20,7 @@ import pyarrow.dataset as pads
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.llm.storage import file_system
+from cellar.llm.storage import file_system, qualified
 from cellar.session import new_run_dir
 
 BLOCK = 16
@@ -104,7 +104,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, folder: st
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     ).filter(F.col("vec_id").isNotNull() & whole_vector(F.col("embedding")))
-    path = f"{folder or new_run_dir(vectors.sparkSession, 'nearest')}/queries"
+    path = qualified(vectors.sparkSession, f"{folder or new_run_dir(vectors.sparkSession, 'nearest')}/queries")
     usable.filter("is_query").select("vec_id", "embedding").dropDuplicates(["vec_id"]).write.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

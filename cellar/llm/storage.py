@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import contextmanager
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cellar.session import new_run_dir
 
@@ -22,12 +23,22 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of the storage where Spark would look for it.
+
+    A path without a scheme belongs to the cluster's default file system, which
+    only the session knows; tasks get the full address.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of ``path`` (a URI, or a plain local path) and the path within it."""
+    """The file system of a :func:`qualified` path, or of a plain local one, and the path within it."""
     if path.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
     return pafs.LocalFileSystem(), path
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.llm.permutation import permuted
-from cellar.llm.storage import committed_file, file_system, staged
+from cellar.llm.storage import committed_file, file_system, qualified, staged
 from cellar.llm.tokens import load_tokenizer, text_encoder
 from cellar.session import new_run_dir
 
@@ -76,7 +76,7 @@ def write_training_shards(docs: DataFrame, folder: str | None = None, tokenizer_
     ignored; an empty table gives no rows and no files.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    folder = folder or new_run_dir(docs.sparkSession, "training-order")
+    folder = qualified(docs.sparkSession, folder or new_run_dir(docs.sparkSession, "training-order"))
     tokenizer = load_tokenizer(path)
     end_id = tokenizer.token_to_id("<|endoftext|>")
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.llm.storage import committed_file, file_system, staged
+from cellar.llm.storage import committed_file, file_system, qualified, staged
 from cellar.session import new_run_dir
 
 CHUNK = 1 << 16
@@ -165,6 +165,7 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 0) -> Data
     the largest page_id is stored and the others refer to it.  Returns path and
     records of each archive.  ``pages`` has page_id, url and html.
     """
+    folder = qualified(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     at = F.monotonically_increasing_id()
     numbered = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
