@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cellar.sources.tables import SCHEMAS
 
 
-def landed_files(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, path: str, table: str, max_files: int = 1,
+                 max_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files landing in ``path``, ``max_files`` per micro-batch.
 
+    With ``max_bytes``, a micro-batch takes files up to that size together instead,
+    however many they are.  Every micro-batch costs some fixed work and a new version
+    of the stored table, so many small files should share one.
+
     Files are taken oldest first; the schema is the raw table's, never inferred.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", str(max_files))
-        .parquet(path)
-    )
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_bytes is None:
+        return reader.option("maxFilesPerTrigger", str(max_files)).parquet(path)
+    return reader.option("maxBytesPerTrigger", str(max_bytes)).parquet(path)

@@ -13,7 +13,7 @@ from cellar.plans.csv_ingest import latest_cells_by_line
 from cellar.plans.versioned import VersionedTable
 from cellar.sources.csv_lines import HEADER, activity_records, records_to_cells
 from cellar.streaming import cells as S
-from cellar.streaming.csv import CSV_STATE_SCHEMA, csv_handler
+from cellar.streaming.csv import CSV_STATE_SCHEMA, csv_handler, run_csv_stream
 from cellar.streaming.sources import landed_files
 from cellar.streaming.users import request_handler, run_request_stream
 from tests.conftest import rows
@@ -142,3 +142,20 @@ def test_type_counts_survive_a_stop_between_the_two_commits(spark, scratch, monk
     handle(batch, 0)
     assert rows(S.current_type_counts(spark, f"{scratch}/out")) == [("VIEW", 2)]
     assert S.current_cells(spark, f"{scratch}/out").count() == 2
+
+
+LINES = [("a", 1, HEADER)] + [("a", i, f"K{i},n,c,p,VIEW,t") for i in range(2, 9)]
+#: Per stream: its landed table, and what keeps the stored table current in a folder.
+STREAMS = {
+    "csv": ("activity_files", lambda spark, lines, to: run_csv_stream(
+        spark, lines, FAMILIES, MAPPING, f"{to}/out", f"{to}/checkpoint")),
+}
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_many_small_files_share_a_micro_batch(spark, scratch, stream):
+    table, run = STREAMS[stream]
+    data = (LINES, "file_name STRING, line_no BIGINT, line STRING") if table == "activity_files" else (PUTS, PUT_SCHEMA)
+    spark.createDataFrame(*data).repartition(6).write.parquet(f"{scratch}/landing")
+    run(spark, landed_files(spark, f"{scratch}/landing", table, max_bytes=1 << 30), scratch)
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
