@@ -75,7 +75,9 @@ def cell_change_handler(spark: SparkSession, families: list[str], out_dir: str,
             return
         puts, deletes = _split(batch)
         put_rejects(puts, families).write.parquet(attempt_path(f"{out_dir}/rejects", epoch))
-        events = cell_events(puts, deletes, families).checkpoint()
+        events = cell_events(puts, deletes, families)
+        if mapping is not None:
+            events = events.checkpoint()
         previous = stored_state(spark, state_table)
         state = merge_into_state(previous, events)
         if mapping is not None:

@@ -145,10 +145,13 @@ def test_type_counts_survive_a_stop_between_the_two_commits(spark, scratch, monk
 
 
 LINES = [("a", 1, HEADER)] + [("a", i, f"K{i},n,c,p,VIEW,t") for i in range(2, 9)]
+PUTS = [(i, i // 3, f"K{i}", "activity", "type", "VIEW", None) for i in range(8)]
 #: Per stream: its landed table, and what keeps the stored table current in a folder.
 STREAMS = {
     "csv": ("activity_files", lambda spark, lines, to: run_csv_stream(
         spark, lines, FAMILIES, MAPPING, f"{to}/out", f"{to}/checkpoint")),
+    "puts": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
+        spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
 }
 
 
