@@ -156,15 +156,13 @@ def new_activity_events(spark: SparkSession, batch: DataFrame, families: list[st
         valid_puts(batch, families)
         .filter((F.col("family") == "activity") & (F.col("qualifier") == "type"))
         .select("seq", "batch_id", "row_key", "value", "client_ts")
-        .dropDuplicates(["seq"])
-        .checkpoint()
     )
-    arrival = [r["batch_id"] for r in events.select("batch_id").distinct().collect()]
-    fresh = events
+    fresh = events.dropDuplicates(["seq"])
     seen = appended(spark, seen_root, "seq BIGINT, batch_id BIGINT", epoch)
-    if arrival and seen is not None:
+    if seen is not None:
+        arrival = [r["batch_id"] for r in events.select("batch_id").distinct().collect()]
         counted = seen.filter(F.col("batch_id").isin(arrival)).select("seq")
-        fresh = events.join(counted, "seq", "left_anti")
+        fresh = fresh.join(counted, "seq", "left_anti")
     fresh = fresh.checkpoint()
     fresh.select("seq", "batch_id").write.partitionBy("batch_id").parquet(attempt_path(seen_root, epoch))
     return fresh

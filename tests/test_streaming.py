@@ -14,6 +14,7 @@ from cellar.plans.versioned import VersionedTable
 from cellar.sources.csv_lines import HEADER, activity_records, records_to_cells
 from cellar.streaming import cells as S
 from cellar.streaming.csv import CSV_STATE_SCHEMA, csv_handler, run_csv_stream
+from cellar.streaming.sessions import run_session_stream
 from cellar.streaming.sources import landed_files
 from cellar.streaming.users import request_handler, run_request_stream
 from tests.conftest import rows
@@ -152,6 +153,8 @@ STREAMS = {
         spark, lines, FAMILIES, MAPPING, f"{to}/out", f"{to}/checkpoint")),
     "puts": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
         spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
+    "sessions": ("cell_puts", lambda spark, puts, to: run_session_stream(
+        spark, puts, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
 }
 
 
