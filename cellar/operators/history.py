@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from cellar.functions.cells import CELL_KEY
 from cellar.operators.cells import unique_valid_puts, valid_puts
-from cellar.operators.ordered import last_known, previous_in_order, seq_span
+from cellar.operators.ordered import hot_values, last_known, previous_in_order, seq_span
 from cellar.operators.views import top_counts
 from cellar.session import checkpoint_root
 
@@ -90,21 +90,23 @@ def activity_history(puts: DataFrame, deletes: DataFrame, families: list[str]) -
 
     Output: ``seq, customer_id, activity_type, product, name, city, client_ts``.
     Later puts and deletes never change a row.  The latest value of each cell is
-    carried forward per seq range, so a customer with a huge history is spread.
+    carried forward in order of seq; a customer with a huge history is spread by seq range.
     """
     activity = _is_cell("activity", "type")
     context = reduce(lambda a, b: a | b, [_is_cell(*cell) for cell in CONTEXT_CELLS.values()])
     columns = ["row_key", "family", "qualifier", "seq", "value", "client_ts"]
-    removed = deletes.filter(context & F.col("row_key").isNotNull()).dropDuplicates(["seq"]).select(
+    removed = deletes.filter(context & F.col("row_key").isNotNull()).select(
         *columns[:4], F.lit(None).cast("string").alias("value"),
         F.lit(None).cast(puts.schema["client_ts"].dataType).alias("client_ts"))
-    events = unique_valid_puts(puts.filter(activity | context), families).select(*columns).unionByName(removed)
+    # Repeated deliveries leave the values as they are, so only copies of an activity are dropped, once in order.
+    events = valid_puts(puts.filter(activity | context), families).select(*columns).unionByName(removed)
     # A delete is a struct holding NULL: known to be absent, unlike a cell not named by the event.
     cells = events.select(
         "row_key", "seq", "value", "client_ts", activity.alias("is_activity"),
         *[F.when(_is_cell(*cell), F.struct("value")).alias(name) for name, cell in CONTEXT_CELLS.items()])
     span = seq_span(puts.select("seq"), deletes.select("seq"))
-    known = last_known(cells, ["row_key"], "seq", list(CONTEXT_CELLS), span=span)
+    known = last_known(cells, ["row_key"], "seq", list(CONTEXT_CELLS), span=span,
+                       hot=("row_key", hot_values(puts, "row_key")), once="is_activity")
     return known.filter("is_activity").select(
         "seq", F.col("row_key").alias("customer_id"), F.col("value").alias("activity_type"),
         *[F.col(f"last_{name}.value").alias(name) for name in CONTEXT_CELLS], "client_ts")
@@ -119,10 +121,10 @@ def product_funnel(history: DataFrame) -> DataFrame:
     kind, pair = F.col("activity_type"), ["product", "customer_id"]
     steps = history.filter(F.col("product").isNotNull() & kind.isin("VIEW", "CLICK", "PURCHASE")).select(
         *pair, "seq", "activity_type")
-    span = seq_span(steps)
-    viewed = last_known(steps.withColumn("view", F.when(kind == "VIEW", True)), pair, "seq", ["view"], span=span)
+    span, hot = seq_span(steps), ("customer_id", hot_values(steps, "customer_id"))
+    viewed = last_known(steps.withColumn("view", F.when(kind == "VIEW", True)), pair, "seq", ["view"], span=span, hot=hot)
     viewed = viewed.filter("last_view").select(*pair, "seq", "activity_type").checkpoint()
-    clicked = last_known(viewed.withColumn("click", F.when(kind == "CLICK", True)), pair, "seq", ["click"], span=span)
+    clicked = last_known(viewed.withColumn("click", F.when(kind == "CLICK", True)), pair, "seq", ["click"], span=span, hot=hot)
     customers = clicked.groupBy(*pair).agg(
         F.max(kind == "CLICK").alias("clicked"),
         F.max((kind == "PURCHASE") & F.col("last_click").isNotNull()).alias("bought"))

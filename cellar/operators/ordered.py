@@ -97,18 +97,31 @@ def previous_in_order(df: DataFrame, keys: list[str], order: str, columns: list[
 
 
 def last_known(df: DataFrame, keys: list[str], order: str, columns: list[str], prefix: str = "last_",
-               buckets: int = DEFAULT_BUCKETS, span: tuple[int | None, int | None] | None = None) -> DataFrame:
+               buckets: int = DEFAULT_BUCKETS, span: tuple[int | None, int | None] | None = None,
+               hot: tuple[str, list] | None = None, once: str | None = None) -> DataFrame:
     """Add ``last_<c>`` for each column: its latest non-NULL value of the same key,
     up to and including the row, in ``order``.
 
     Split into ranges like :func:`previous_in_order`, so that no key has a task of its own.
+    ``hot`` names one of the keys and its values with very many rows (see :func:`hot_values`):
+    then only their rows are split, and those of all other keys are dealt out just once.
+    ``once`` names a flag: rows that have it and are equal in key and ``order`` are copies, of
+    which one is kept.
     """
-    work = _bucketed(df, order, buckets, span)
+    is_hot = F.lit(True) if hot is None else F.coalesce(F.col(hot[0]).isin(hot[1]), F.lit(False))
+    work = _bucketed(df, order, buckets, span).withColumn("_bucket", F.when(is_hot, F.col("_bucket")).otherwise(-1))
     part = keys + ["_bucket"]
-    up_to = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*part).orderBy(order)
+    up_to = in_order.rowsBetween(Window.unboundedPreceding, 0)
     inside = work.select("*", *[F.last(c, ignorenulls=True).over(up_to).alias(f"_in_{c}") for c in columns])
-
-    ends = work.groupBy(*part).agg(*[
+    if once:
+        flagged = F.max(F.when(F.col(once), F.col(order))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        inside = inside.withColumn("_flagged", flagged).filter(
+            ~F.col(once) | F.col("_flagged").isNull() | (F.col("_flagged") < F.col(order)))
+    if hot is not None and not hot[1]:
+        return inside.select(*df.columns, *[F.col(f"_in_{c}").alias(f"{prefix}{c}") for c in columns])
+
+    ends = work.filter(is_hot).groupBy(*part).agg(*[
         F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in columns])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = ends.select(*part, *[

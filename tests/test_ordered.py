@@ -38,6 +38,17 @@ def test_last_known_carries_values_over_ranges(spark):
         assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
 
 
+def test_only_rows_of_hot_keys_are_split(spark):
+    data = [("k", i, f"v{i}" if i % 7 == 0 else None, i == 9) for i in range(1, 40)] + [("k", 9, None, True), ("m", 5, "x", False)]
+    df = spark.createDataFrame(data, "key STRING, seq BIGINT, value STRING, counts BOOLEAN")
+    want = sorted({(*r, "x" if r[0] == "m" else f"v{r[1] // 7 * 7}" if r[1] >= 7 else None) for r in data}, key=lambda r: r[:2])
+    for hot in ([], ["k"], ["k", "m"]):
+        got = last_known(df, ["key"], "seq", ["value"], buckets=8, hot=("key", hot), once="counts")
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == want
+    plan = last_known(df, ["key"], "seq", ["value"], span=(1, 40), hot=("key", []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # no hot key: rows are dealt out once
+
+
 def test_user_versions_leave_no_gap(spark):
     base = spark.createDataFrame([(1, "Ash", None), (2, "Birch", 20)], "id BIGINT, name STRING, age INT")
     changes = spark.createDataFrame(
