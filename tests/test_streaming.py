@@ -155,6 +155,8 @@ STREAMS = {
         spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
     "sessions": ("cell_puts", lambda spark, puts, to: run_session_stream(
         spark, puts, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
+    "hourly": ("cell_puts", lambda spark, puts, to: S.run_hourly_stream(
+        spark, puts, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
 }
 
 
