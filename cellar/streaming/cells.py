@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.cells import CELL_KEY
-from cellar.operators.cells import cell_events, family_rows, present_cells, put_rejects, valid_puts
+from cellar.operators.cells import cell_events, cell_state, family_rows, present_cells, put_rejects, valid_puts
 from cellar.operators.views import map_columns
 from cellar.plans.cell_batches import commit_state, merge_into_state, stored_state
 from cellar.plans.versioned import appended, attempt_path, VersionedTable
@@ -76,8 +76,8 @@ def cell_change_handler(spark: SparkSession, families: list[str], out_dir: str,
         puts, deletes = _split(batch)
         put_rejects(puts, families).write.parquet(attempt_path(f"{out_dir}/rejects", epoch))
         events = cell_events(puts, deletes, families)
-        if mapping is not None:
-            events = events.checkpoint()
+        if mapping is not None:  # the events are read several times then: only the last one of each cell matters
+            events = cell_state(events).checkpoint()
         previous = stored_state(spark, state_table)
         state = merge_into_state(previous, events)
         if mapping is not None:

@@ -151,6 +151,8 @@ PUTS = [(i, i // 3, f"K{i}", "activity", "type", "VIEW", None) for i in range(8)
 STREAMS = {
     "csv": ("activity_files", lambda spark, lines, to: run_csv_stream(
         spark, lines, FAMILIES, MAPPING, f"{to}/out", f"{to}/checkpoint")),
+    "type_counts": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
+        spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint", MAPPING)),
     "puts": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
         spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
     "sessions": ("cell_puts", lambda spark, puts, to: run_session_stream(
