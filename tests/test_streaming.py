@@ -153,6 +153,9 @@ STREAMS = {
         spark, lines, FAMILIES, MAPPING, f"{to}/out", f"{to}/checkpoint")),
     "type_counts": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
         spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint", MAPPING)),
+    "changes": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
+        spark, puts, landed_files(spark, f"{to}/deletes", "cell_deletes", max_bytes=1 << 30), FAMILIES, f"{to}/out",
+        f"{to}/checkpoint")),
     "puts": ("cell_puts", lambda spark, puts, to: S.run_cell_stream(
         spark, puts, None, FAMILIES, f"{to}/out", f"{to}/checkpoint")),
     "sessions": ("cell_puts", lambda spark, puts, to: run_session_stream(
@@ -167,5 +170,7 @@ def test_many_small_files_share_a_micro_batch(spark, scratch, stream):
     table, run = STREAMS[stream]
     data = (LINES, "file_name STRING, line_no BIGINT, line STRING") if table == "activity_files" else (PUTS, PUT_SCHEMA)
     spark.createDataFrame(*data).repartition(6).write.parquet(f"{scratch}/landing")
+    deletes = spark.createDataFrame([(20 + i, i, f"K{i}", "activity", "type") for i in range(4)], DELETE_SCHEMA)
+    deletes.repartition(4).write.parquet(f"{scratch}/deletes")
     run(spark, landed_files(spark, f"{scratch}/landing", table, max_bytes=1 << 30), scratch)
     assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
