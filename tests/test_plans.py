@@ -72,3 +72,10 @@ def test_cell_state_is_reduced_before_the_shuffle(spark, small):
     lines = text.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("partial_max" in line for line in lines[exchange:])
+
+
+def test_product_interest_reads_only_activity_cells(spark, small):
+    from cellar.operators.recommending import product_interest
+
+    interest = product_interest(spark.read.parquet(f"{small}/cell_puts.parquet"), ["activity"])
+    assert "profile" not in interest._jdf.queryExecution().optimizedPlan().toString()
