@@ -174,3 +174,13 @@ def test_many_small_files_share_a_micro_batch(spark, scratch, stream):
     deletes.repartition(4).write.parquet(f"{scratch}/deletes")
     run(spark, landed_files(spark, f"{scratch}/landing", table, max_bytes=1 << 30), scratch)
     assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_all_waiting_files_share_a_micro_batch_whatever_their_size(spark, scratch):
+    spark.createDataFrame(PUTS, PUT_SCHEMA).repartition(6).write.parquet(f"{scratch}/landing")
+    spark.createDataFrame([(20, 0, "K0", "activity", "type")], DELETE_SCHEMA).write.parquet(f"{scratch}/deletes")
+    puts = landed_files(spark, f"{scratch}/landing", "cell_puts", max_files=None)
+    deletes = landed_files(spark, f"{scratch}/deletes", "cell_deletes", max_files=None)
+    cells = S.run_cell_stream(spark, puts, deletes, FAMILIES, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
+    assert cells.count() == 7
