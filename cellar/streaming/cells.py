@@ -161,7 +161,8 @@ def new_activity_events(spark: SparkSession, batch: DataFrame, families: list[st
     seen = appended(spark, seen_root, "seq BIGINT, batch_id BIGINT", epoch)
     if seen is not None:
         arrival = [r["batch_id"] for r in events.select("batch_id").distinct().collect()]
-        counted = seen.filter(F.col("batch_id").isin(arrival)).select("seq")
+        # A broadcast would gather the seqs in Spark's driver; the events are dealt out by seq already.
+        counted = seen.filter(F.col("batch_id").isin(arrival)).select("seq").hint("merge")
         fresh = fresh.join(counted, "seq", "left_anti")
     fresh = fresh.checkpoint()
     fresh.select("seq", "batch_id").write.partitionBy("batch_id").parquet(attempt_path(seen_root, epoch))

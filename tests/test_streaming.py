@@ -184,3 +184,13 @@ def test_all_waiting_files_share_a_micro_batch_whatever_their_size(spark, scratc
     cells = S.run_cell_stream(spark, puts, deletes, FAMILIES, f"{scratch}/out", f"{scratch}/checkpoint")
     assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
     assert cells.count() == 7
+
+
+def test_counted_events_do_not_pass_through_the_driver(spark, scratch, monkeypatch):
+    puts = spark.createDataFrame(PUTS, PUT_SCHEMA)
+    S.new_activity_events(spark, puts.filter("seq < 5"), FAMILIES, f"{scratch}/seen", 0)
+    monkeypatch.setattr(type(puts), "checkpoint", lambda df: df)  # keeps the plan
+    fresh = S.new_activity_events(spark, puts, FAMILIES, f"{scratch}/seen", 1)
+    assert sorted(r["seq"] for r in fresh.collect()) == [5, 6, 7]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
